@@ -171,8 +171,8 @@ def report_lines(summary: DataFrame, bands: DataFrame, keys: Sequence[str], name
                 _line(start + 4 + size, border),
                 _line(start + 5 + size, F.lit("")),
             )
-        ).alias("l"),
-    ).select(*keys, "l.line_no", "l.line")
+        ).alias("_ln"),
+    ).select(*keys, "_ln.line_no", "_ln.line")
 
     band_cols = [c for c in ("rank", "item", "frequency") if c in bands.columns]
     rows = join_on(
@@ -222,5 +222,5 @@ def report_lines(summary: DataFrame, bands: DataFrame, keys: Sequence[str], name
         _line(letters_at + 7, F.lit("")),
         _line(F.lit(56) + word_rows + letter_rows, rule),
     ]
-    summary_fixed = summary.select(*keys, F.explode(F.array(*fixed)).alias("l")).select(*keys, "l.line_no", "l.line")
+    summary_fixed = summary.select(*keys, F.explode(F.array(*fixed)).alias("_ln")).select(*keys, "_ln.line_no", "_ln.line")
     return summary_fixed.unionByName(table_fixed).unionByName(rows)
