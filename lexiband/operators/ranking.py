@@ -30,7 +30,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiband.operators.keys import join_on
 
 
 def rank_small(freq: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
@@ -53,28 +52,37 @@ def rank_bucketed(freq: DataFrame, item: str, by: Sequence[str] = (), prefix_len
     """Ranks for large vocabularies, without funnelling a corpus into one task.
 
     Columns: by, rank, item, frequency, n.
+
+    The bucket is one struct column holding the corpus keys, the frequency
+    and the prefix, and the numbered table carries only it and the item. The
+    bucket sizes are an aggregate of that same window output, so both
+    branches share one shuffle of the frequency table, and the join back is a
+    plain equi-join on the partitioning column (nested null keys compare
+    equal), which needs no further shuffle of the numbered side.
     """
-    bucket = [*by, "frequency", "_prefix"]
-    keyed = freq.select(*by, item, "frequency", F.substring(item, 1, prefix_length).alias("_prefix"))
-    in_bucket = Window.partitionBy(*bucket).orderBy(F.asc(item))
-    numbered = keyed.withColumn("_pos", F.row_number().over(in_bucket))
-    sizes = numbered.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
+    bucket = F.struct(*[F.col(c) for c in by], F.col("frequency"), F.substring(item, 1, prefix_length).alias("_prefix"))
+    keyed = freq.select(F.col(item), bucket.alias("_bucket"))
+    numbered = keyed.select("*", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.asc(item))).alias("_pos"))
+    sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_size"))
+    keys = [F.col(f"_bucket.{c}").alias(c) for c in by]
     running = (
         Window.partitionBy(*by)
         .orderBy(F.desc("frequency"), F.asc("_prefix"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     offsets = sizes.select(
-        *bucket,
+        "_bucket", *keys, F.col("_bucket.frequency").alias("frequency"), F.col("_bucket._prefix").alias("_prefix"), "_size"
+    ).select(
+        F.col("_bucket").alias("_b"),
         (F.sum("_size").over(running) - F.col("_size")).alias("_offset"),
         F.sum("_size").over(Window.partitionBy(*by)).cast("long").alias("n"),
     )
-    joined = join_on(numbered, offsets, bucket, "inner")
+    joined = numbered.join(offsets, numbered["_bucket"] == offsets["_b"], "inner")
     return joined.select(
-        *by,
+        *keys,
         (F.col("_offset") + F.col("_pos")).cast("long").alias("rank"),
         item,
-        "frequency",
+        F.col("_bucket.frequency").alias("frequency"),
         "n",
     )
 

@@ -27,6 +27,7 @@ from lexiband.operators.profile import (
 from lexiband.operators.ranking import rank_items
 from lexiband.operators.report import report_lines
 from lexiband.operators.tokens import tokens
+from lexiband.sources.scratch import materialize
 from lexiband.sources.tables import read_table
 
 FILE = ("file_id",)
@@ -39,21 +40,16 @@ class FileProfile:
     Tables are built lazily and shared, so one job plans them once.
     """
 
-    def __init__(self, lines: DataFrame, files: DataFrame, by: Sequence[str] = FILE):
+    def __init__(self, lines: DataFrame, files: DataFrame, by: Sequence[str] = FILE, materialized: bool = False):
         self.by = list(by)
         self.files = files
+        self.materialized = materialized
         self.current = current_lines(lines)
         self.word_freq, self.letter_freq = frequency_tables(self.current, self.by)
-
-    def persist(self) -> FileProfile:
-        """Keep the frequency tables for jobs that read them several times."""
-        self.word_freq = self.word_freq.persist()
-        self.letter_freq = self.letter_freq.persist()
-        return self
-
-    def unpersist(self) -> None:
-        self.word_freq.unpersist()
-        self.letter_freq.unpersist()
+        if materialized:
+            # Read by totals, ranks, band rows and report widths alike.
+            self.word_freq = materialize(self.word_freq, "word-frequencies")
+            self.letter_freq = materialize(self.letter_freq, "letter-frequencies")
 
     def summary(self, extra: Sequence[str] = ()) -> DataFrame:
         corpora = self.files.select(*self.by, *extra)
@@ -65,16 +61,22 @@ class FileProfile:
         rows = all_band_rows(words, letters, self.by)
         return join_on(rows, self.files.select(*self.by), self.by, "left_semi")
 
-    def report(self, name: str = "file_name") -> DataFrame:
-        summary = self.summary(extra=(name,))
-        return report_lines(summary, self.bands(), self.by, name)
+    def report(self, name: str = "file_name", summary: DataFrame | None = None, bands: DataFrame | None = None) -> DataFrame:
+        """Report lines; pass ``summary`` / ``bands`` already written to reuse them."""
+        if summary is None:
+            summary = self.summary(extra=(name,))
+        if bands is None:
+            bands = self.bands()
+            if self.materialized:
+                bands = materialize(bands, "band-rows")
+        return report_lines(summary, bands, self.by, name)
 
 
-def _profile(spark: SparkSession, base: str, live_only: bool = False) -> FileProfile:
+def _profile(spark: SparkSession, base: str, live_only: bool = False, materialized: bool = False) -> FileProfile:
     files = read_table(spark, base, "corpus_files")
     if live_only:
         files = files.where(F.col("deleted_at").isNull())
-    return FileProfile(read_table(spark, base, "text_lines"), files)
+    return FileProfile(read_table(spark, base, "text_lines"), files, materialized=materialized)
 
 
 def corpus_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -89,7 +91,7 @@ def corpus_bands(spark: SparkSession, base: str) -> DataFrame:
 
 def corpus_report(spark: SparkSession, base: str) -> DataFrame:
     """file_id, line_no, line: each registered file's text report."""
-    return _profile(spark, base).report().select("file_id", "line_no", "line")
+    return _profile(spark, base, materialized=True).report().select("file_id", "line_no", "line")
 
 
 def live_file_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -18,6 +18,7 @@ from lexiband.operators.profile import corpus_counts, frequency_tables, summariz
 from lexiband.operators.ranking import rank_items
 from lexiband.operators.report import report_lines
 from lexiband.operators.requests import duplicate_registrations, repeated, validate, widths
+from lexiband.sources.scratch import materialize
 from lexiband.sources.tables import read_table
 
 COMBO = ["file_id", "h", "m", "l"]
@@ -36,12 +37,17 @@ def validate_profile_requests(spark: SparkSession, base: str) -> DataFrame:
 class RequestProfiles:
     """Band rows and reports of every distinct (file, widths) of valid requests."""
 
-    def __init__(self, requests: DataFrame, lines: DataFrame):
-        self.requests = requests.where("valid").select("request_id", "file_id", "file_name", *widths())
+    def __init__(self, requests: DataFrame, lines: DataFrame, materialized: bool = True):
+        self.materialized = materialized
+        valid = requests.where("valid").select("request_id", "file_id", "file_name", *widths())
+        self.requests = materialize(valid, "valid-requests") if materialized else valid
         self.combos = self.requests.select(*COMBO, "file_name").dropDuplicates(COMBO)
         wanted = self.combos.select("file_id").distinct()
         current = current_lines(lines).join(wanted, "file_id", "left_semi")
         self.word_freq, self.letter_freq = frequency_tables(current, ["file_id"])
+        if materialized:
+            self.word_freq = materialize(self.word_freq, "request-word-frequencies")
+            self.letter_freq = materialize(self.letter_freq, "request-letter-frequencies")
 
     def summary(self) -> DataFrame:
         counts = corpus_counts(self.word_freq, self.letter_freq, ["file_id"])
@@ -60,7 +66,10 @@ class RequestProfiles:
         return parts[0].unionByName(parts[1])
 
     def report(self) -> DataFrame:
-        return report_lines(self.summary(), self.bands(), COMBO, "file_name")
+        bands = self.bands()
+        if self.materialized:
+            bands = materialize(bands, "request-band-rows")
+        return report_lines(self.summary(), bands, COMBO, "file_name")
 
     def per_request(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.requests.select("request_id", *COMBO), COMBO)
