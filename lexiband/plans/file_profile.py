@@ -40,11 +40,19 @@ class FileProfile:
     Tables are built lazily and shared, so one job plans them once.
     """
 
-    def __init__(self, lines: DataFrame, files: DataFrame, by: Sequence[str] = FILE, materialized: bool = False):
+    def __init__(
+        self,
+        lines: DataFrame,
+        files: DataFrame,
+        by: Sequence[str] = FILE,
+        materialized: bool = False,
+        versioned: bool = True,
+    ):
         self.by = list(by)
         self.files = files
         self.materialized = materialized
-        self.current = current_lines(lines)
+        # Raw reads need their current versions; lines read from files are final.
+        self.current = current_lines(lines) if versioned else lines
         self.word_freq, self.letter_freq = frequency_tables(self.current, self.by)
         if materialized:
             # Read by totals, ranks, band rows and report widths alike.
