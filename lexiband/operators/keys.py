@@ -24,9 +24,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     """
     keys = list(keys)
     if not keys:
-        if how in SEMI_ANTI:
-            return left.join(right, how=how)
-        return left.crossJoin(right)
+        raise ValueError("join_on needs at least one key column")
     a, b = left.alias("_l"), right.alias("_r")
     cond = reduce(lambda x, y: x & y, [_q("_l", k).eqNullSafe(_q("_r", k)) for k in keys])
     joined = a.join(b, cond, how)

@@ -46,7 +46,11 @@ def corpus_counts(word_freq: DataFrame, letter_freq: DataFrame, by: Sequence[str
     )
     letters = letter_freq.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("distinct_letters"))
     if not by:
-        return words.crossJoin(letters).select(*zero_if_null("total_words", "distinct_words", "distinct_letters"))
+        # Global aggregates: one row each, even for empty input.
+        return words.select(
+            *zero_if_null("total_words", "distinct_words"),
+            F.coalesce(letters.scalar(), F.lit(0)).cast("long").alias("distinct_letters"),
+        )
     both = join_on(letters, words, by, "full")
     return both.select(*by, *zero_if_null("total_words", "distinct_words", "distinct_letters"))
 

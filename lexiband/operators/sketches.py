@@ -53,12 +53,8 @@ def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     counters = math.ceil(1 / eps)
     summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, estimate long")
     merged = summaries.groupBy("word").agg(F.sum("estimate").cast("long").alias("estimate"))
-    total = words.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        merged.crossJoin(F.broadcast(total))  # one row
-        .where(F.col("estimate") >= F.lit(phi - eps) * F.col("_total"))
-        .select("word", "estimate")
-    )
+    total = words.agg(F.count(F.lit(1))).scalar()
+    return merged.where(F.col("estimate") >= F.lit(phi - eps) * total).select("word", "estimate")
 
 
 def length_quantiles(words: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

@@ -16,6 +16,7 @@ from lexiband.operators.counts import frequencies
 from lexiband.operators.lines import current_lines, first_lines
 from lexiband.operators.ranking import rank_items
 from lexiband.operators.tokens import tokens
+from lexiband.sources.scratch import materialize
 from lexiband.sources.tables import read_table
 
 FILE = ["file_id"]
@@ -85,18 +86,18 @@ def vocabulary_richness(spark: SparkSession, base: str) -> DataFrame:
 
 def distinctive_words_per_file(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """file_id, rank, word, score: top words of each file by tf-idf."""
-    per_file = _registered_word_freq(spark, base)
+    # Read four times: file totals, file count, document frequencies, scores.
+    per_file = materialize(_registered_word_freq(spark, base), "file-word-frequencies")
     totals = per_file.groupBy("file_id").agg(F.sum("frequency").alias("_total"))
-    n_files = totals.agg(F.count(F.lit(1)).alias("_files"))
+    n_files = totals.agg(F.count(F.lit(1))).scalar()
     doc_freq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     scored = (
         per_file.join(totals, "file_id")
         .join(doc_freq, "word")
-        .crossJoin(F.broadcast(n_files))  # one row
         .select(
             "file_id",
             "word",
-            ((F.col("frequency") / F.col("_total")) * F.log(F.col("_files") / F.col("_df"))).alias("score"),
+            ((F.col("frequency") / F.col("_total")) * F.log(n_files / F.col("_df"))).alias("score"),
         )
         .where(F.col("score") > 0)
     )
