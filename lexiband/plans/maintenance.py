@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiband.operators.lines import line_versions
+from lexiband.operators.lines import current_lines, line_versions
 from lexiband.operators.profile import corpus_counts, frequency_tables
 from lexiband.operators.versions import merge_reads, with_versions
 from lexiband.sources.tables import read_table
@@ -84,3 +84,42 @@ def upsert_summaries(summary: DataFrame | None, table: DataFrame, batch: DataFra
         return fresh
     kept = summary.join(touched, "file_id", "left_anti").join(live, "file_id", "left_semi")
     return kept.unionByName(fresh)
+
+
+def update_file_summaries(
+    spark: SparkSession,
+    batches,
+    files: DataFrame,
+    state_dir: str,
+    buckets: int = 64,
+) -> DataFrame:
+    """Keep the per-file summary table current while batches of raw reads arrive.
+
+    Every batch is appended to a read log under ``state_dir/reads``,
+    partitioned by a hash bucket of file_id. Only the files the batch touches
+    are recomputed, from the log partitions that hold them (partition
+    pruning), and their rows replace the old ones in a new version of
+    ``state_dir/summary``; rows of withdrawn files are dropped. Appending a
+    batch twice changes nothing, because current lines ignore repeats. The
+    result equals a rebuild from all reads, whatever the batching.
+    """
+    reads_dir, summary = f"{state_dir}/reads", None
+    live = files.where(F.col("deleted_at").isNull()).select("file_id")
+    for i, batch in enumerate(batches):
+        keyed = batch.select("*", F.pmod(F.xxhash64("file_id"), F.lit(buckets)).alias("bucket"))
+        keyed.write.mode("append").partitionBy("bucket").parquet(reads_dir)
+        touched_buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]  # at most `buckets`
+        touched = batch.select("file_id").distinct()
+        log = spark.read.parquet(reads_dir).where(F.col("bucket").isin(touched_buckets)).drop("bucket")
+        fresh = file_summaries(current_lines(log.join(touched, "file_id", "left_semi")), files)
+        if summary is None:
+            new = fresh
+        else:
+            kept = summary.join(touched, "file_id", "left_anti").join(live, "file_id", "left_semi")
+            new = kept.unionByName(fresh)
+        path = f"{state_dir}/summary/v{i:06d}"
+        new.write.parquet(path)
+        summary = spark.read.parquet(path)
+    if summary is None:
+        raise ValueError("no batches to apply")
+    return summary
