@@ -1,0 +1,50 @@
+"""Keyed tables kept current by micro-batches, one committed version per batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids with a complete version under ``path`` (marked by _SUCCESS)."""
+    root, fs = _fs_path(spark, path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[1:]))
+    return sorted(out)
+
+
+def version_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/v{batch_id:012d}"
+
+
+def read_latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (older than ``before`` when given), or None."""
+    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
+    return spark.read.parquet(version_path(path, versions[-1])) if versions else None
+
+
+def commit(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write ``df`` as version ``batch_id`` (replacing a partial one) and read it back."""
+    target = version_path(path, batch_id)
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def upsert(updates: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Replace the rows of ``keys`` present in ``updates`` and commit a new version."""
+    spark = updates.sparkSession
+    previous = read_latest(spark, path, before=batch_id)
+    merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    return commit(merged.select(*updates.columns), path, batch_id)
