@@ -17,6 +17,7 @@ from lexiband.operators.bands import band_rows
 from lexiband.operators.counts import item_frequencies
 from lexiband.operators.keys import join_on, zero_if_null
 from lexiband.operators.ranking import rank_items
+from lexiband.sources.scratch import new_scratch_dir
 
 SUMMARY_COLUMNS = (
     "total_words",
@@ -38,6 +39,27 @@ def frequency_tables(lines: DataFrame, by: Sequence[str] = (), text: str = "text
     return item_frequencies(lines, "word", by, text), item_frequencies(lines, "letter", by, text)
 
 
+def materialized_frequency_tables(lines: DataFrame, by: Sequence[str] = (), text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Both frequency tables written once, in one job, and read back.
+
+    The word and letter counts are a union of two aggregates over the same
+    lines, so the lines are scanned and shuffled once (the exchange is
+    reused); the table is partitioned by kind and each read prunes to its
+    half.
+    """
+    words, letters = frequency_tables(lines, by, text)
+    both = words.select(*by, F.lit("word").alias("kind"), F.col("word").alias("item"), "frequency").unionByName(
+        letters.select(*by, F.lit("letter").alias("kind"), F.col("letter").alias("item"), "frequency")
+    )
+    spark = lines.sparkSession
+    path = new_scratch_dir(spark, "frequencies")
+    both.write.partitionBy("kind").parquet(path)
+    table = spark.read.parquet(path)
+    return tuple(
+        table.where(F.col("kind") == kind).select(*by, F.col("item").alias(kind), "frequency") for kind in ("word", "letter")
+    )
+
+
 def corpus_counts(word_freq: DataFrame, letter_freq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """by, total_words, distinct_words, distinct_letters for corpora with items."""
     words = word_freq.groupBy(*by).agg(

@@ -21,6 +21,7 @@ from lexiband.operators.profile import (
     all_band_rows,
     corpus_counts,
     frequency_tables,
+    materialized_frequency_tables,
     ranked_tables,
     summarize,
 )
@@ -53,11 +54,11 @@ class FileProfile:
         self.materialized = materialized
         # Raw reads need their current versions; lines read from files are final.
         self.current = current_lines(lines) if versioned else lines
-        self.word_freq, self.letter_freq = frequency_tables(self.current, self.by)
         if materialized:
             # Read by totals, ranks, band rows and report widths alike.
-            self.word_freq = materialize(self.word_freq, "word-frequencies")
-            self.letter_freq = materialize(self.letter_freq, "letter-frequencies")
+            self.word_freq, self.letter_freq = materialized_frequency_tables(self.current, self.by)
+        else:
+            self.word_freq, self.letter_freq = frequency_tables(self.current, self.by)
 
     def summary(self, extra: Sequence[str] = ()) -> DataFrame:
         corpora = self.files.select(*self.by, *extra)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexiband.operators.bands import band_rows, with_thresholds
 from lexiband.operators.keys import join_on
 from lexiband.operators.lines import current_lines
-from lexiband.operators.profile import corpus_counts, frequency_tables, summarize
+from lexiband.operators.profile import corpus_counts, frequency_tables, materialized_frequency_tables, summarize
 from lexiband.operators.ranking import rank_items
 from lexiband.operators.report import report_lines
 from lexiband.operators.requests import duplicate_registrations, repeated, validate, widths
@@ -44,10 +44,10 @@ class RequestProfiles:
         self.combos = self.requests.select(*COMBO, "file_name").dropDuplicates(COMBO)
         wanted = self.combos.select("file_id").distinct()
         current = current_lines(lines).join(wanted, "file_id", "left_semi")
-        self.word_freq, self.letter_freq = frequency_tables(current, ["file_id"])
         if materialized:
-            self.word_freq = materialize(self.word_freq, "request-word-frequencies")
-            self.letter_freq = materialize(self.letter_freq, "request-letter-frequencies")
+            self.word_freq, self.letter_freq = materialized_frequency_tables(current, ["file_id"])
+        else:
+            self.word_freq, self.letter_freq = frequency_tables(current, ["file_id"])
 
     def summary(self) -> DataFrame:
         counts = corpus_counts(self.word_freq, self.letter_freq, ["file_id"])
