@@ -102,9 +102,14 @@ def summarize(counts: DataFrame, by: Sequence[str] = (), corpora: DataFrame | No
     )
 
 
-def ranked_tables(word_freq: DataFrame, letter_freq: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def ranked_tables(
+    word_freq: DataFrame, letter_freq: DataFrame, by: Sequence[str] = (), materialized_input: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(ranked words, ranked letters): by, rank, item, frequency, n."""
-    return rank_items(word_freq, "word", by), rank_items(letter_freq, "letter", by)
+    return (
+        rank_items(word_freq, "word", by, materialized_input=materialized_input),
+        rank_items(letter_freq, "letter", by),
+    )
 
 
 def all_band_rows(

@@ -66,7 +66,7 @@ class FileProfile:
         return summarize(counts, self.by, corpora=corpora).select(*self.by, *extra, *SUMMARY_COLUMNS)
 
     def bands(self) -> DataFrame:
-        words, letters = ranked_tables(self.word_freq, self.letter_freq, self.by)
+        words, letters = ranked_tables(self.word_freq, self.letter_freq, self.by, self.materialized)
         rows = all_band_rows(words, letters, self.by)
         return join_on(rows, self.files.select(*self.by), self.by, "left_semi")
 

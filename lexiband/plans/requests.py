@@ -57,7 +57,7 @@ class RequestProfiles:
     def bands(self) -> DataFrame:
         parts = []
         for kind, freq in (("word", self.word_freq), ("letter", self.letter_freq)):
-            ranked = rank_items(freq, kind, ["file_id"])
+            ranked = rank_items(freq, kind, ["file_id"], materialized_input=self.materialized)
             cut = with_thresholds(join_on(ranked, self.combos.select(*COMBO), ["file_id"]), **WIDTH_COLS)
             rows = band_rows(cut, COMBO, thresholds_ready=True)
             parts.append(

@@ -109,9 +109,9 @@ def test_bucketed_ranks_equal_plain_window(spark):
         LINE_SCHEMA,
     )
     freq = frequencies(tokens(df, "word", keep=["file_id"]), "word", ["file_id"])
-    for length in (1, 2, 3):
-        a = sorted(tuple(r) for r in rank_bucketed(freq, "word", ["file_id"], length).collect())
-        b = sorted(tuple(r) for r in rank_small(freq, "word", ["file_id"]).collect())
+    b = sorted(tuple(r) for r in rank_small(freq, "word", ["file_id"]).collect())
+    for cap in (1, 2, 3, 1 << 20):
+        a = sorted(tuple(r) for r in rank_bucketed(freq, "word", ["file_id"], cap).collect())
         assert a == b
 
 
@@ -196,3 +196,17 @@ def test_results_ignore_partitioning(spark):
     a = sorted(tuple(r) for r in rank_bucketed(frequencies(tokens(df.repartition(1), "word"), "word"), "word").collect())
     b = sorted(tuple(r) for r in rank_bucketed(frequencies(tokens(df.repartition(7), "word"), "word"), "word").collect())
     assert a == b
+
+
+def test_bucket_cap_splits_large_buckets(spark):
+    # Made-up words sharing prefixes at every level, all with frequency 1.
+    words = ["co", "cob", "coal", "coat", "cobalt", "cobb", "cobble", "cobbler", "cobblestones", "cobblestonesx", "cp", "zz"]
+    df = lines_df(spark, [" ".join(words), None, "CO co"])
+    freq = frequencies(tokens(df, "word", keep=["file_id"]), "word", ["file_id"])
+    from lexiband.operators.ranking import bucket_prefix_length
+
+    lengths = {r.word: r._len for r in bucket_prefix_length(freq, "word", ["file_id"], max_rows=2).collect()}
+    assert lengths["zz"] == 2 and lengths["cobblestones"] > 6
+    expected = sorted(tuple(r) for r in rank_small(freq, "word", ["file_id"]).collect())
+    for cap in (1, 2, 4):
+        assert sorted(tuple(r) for r in rank_bucketed(freq, "word", ["file_id"], cap).collect()) == expected
