@@ -90,32 +90,69 @@ def zipf_slope_per_file(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def zipf_exponent_solver():
+def zipf_exponent_solver(exact_terms: int = 100_000):
     """A vectorised (n, target) -> s solver, built as a closure so it ships to workers by value.
 
     s is the exponent >= 0 whose expected ln(rank) on ranks 1..n equals the
     target (the observed mean ln(rank)); it is 0 when no positive solution
     exists. The expectation falls as s grows, so bisection finds the root.
+    The sums over ranks are exact up to ``exact_terms``; beyond that the tail
+    is an Euler-Maclaurin sum whose integrals are taken by composite
+    Gauss-Legendre quadrature in ln(rank), so the work per file is bounded
+    however large its vocabulary.
     """
-
-    def mean_log_rank(k, s, logs):
-        w = np.exp(-s * logs[:k])
-        return float(np.dot(w, logs[:k]) / w.sum())
+    nodes, weights = np.polynomial.legendre.leggauss(24)
+    m = exact_terms
+    logs = np.log(np.arange(1, m + 1, dtype=np.float64))
+
+    def tail(n, s):
+        # Sums of x^-s and x^-s ln x over x = m+1 .. n.
+        a, b = np.log(m + 1.0), np.log(float(n))
+        edges = np.linspace(a, b, 41)
+        lo, hi = edges[:-1, None], edges[1:, None]
+        u = (lo + hi) / 2 + (hi - lo) / 2 * nodes[None, :]
+        w = (hi - lo) / 2 * weights[None, :]
+        g = np.exp((1.0 - s) * u)  # x^-s dx with x = e^u
+        i0, i1 = float((w * g).sum()), float((w * g * u).sum())
+
+        def f0(x, d):
+            return [x**-s, -s * x ** (-s - 1), None, -s * (s + 1) * (s + 2) * x ** (-s - 3)][d]
+
+        def f1(x, d):
+            lx = np.log(x)
+            if d == 0:
+                return x**-s * lx
+            if d == 1:
+                return x ** (-s - 1) * (1 - s * lx)
+            return x ** (-s - 3) * (-s * (s + 1) * (s + 2) * lx + 3 * s * s + 6 * s + 2)
+
+        x0, x1 = m + 1.0, float(n)
+        t0 = i0 + (f0(x0, 0) + f0(x1, 0)) / 2 + (f0(x1, 1) - f0(x0, 1)) / 12 - (f0(x1, 3) - f0(x0, 3)) / 720
+        t1 = i1 + (f1(x0, 0) + f1(x1, 0)) / 2 + (f1(x1, 1) - f1(x0, 1)) / 12 - (f1(x1, 3) - f1(x0, 3)) / 720
+        return t0, t1
+
+    def mean_log_rank(k, s):
+        head = min(k, m)
+        w = np.exp(-s * logs[:head])
+        s0, s1 = float(w.sum()), float(np.dot(w, logs[:head]))
+        if k > m:
+            t0, t1 = tail(k, s)
+            s0, s1 = s0 + t0, s1 + t1
+        return s1 / s0
 
     def solve(n: pd.Series, target: pd.Series) -> pd.Series:
-        top = int(n.max()) if len(n) else 0
-        logs = np.log(np.arange(1, top + 1, dtype=np.float64))
         out = []
         for k, c in zip(n.astype("int64"), target.astype("float64")):
-            if k < 2 or not c < mean_log_rank(k, 0.0, logs):
+            k = int(k)
+            if k < 2 or not c < mean_log_rank(k, 0.0):
                 out.append(0.0)
                 continue
             lo, hi = 0.0, 1.0
-            while mean_log_rank(k, hi, logs) > c and hi < 1e6:
+            while mean_log_rank(k, hi) > c and hi < 1e6:
                 lo, hi = hi, hi * 2
             for _ in range(200):
                 mid = (lo + hi) / 2
-                if mean_log_rank(k, mid, logs) > c:
+                if mean_log_rank(k, mid) > c:
                     lo = mid
                 else:
                     hi = mid
