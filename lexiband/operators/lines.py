@@ -53,3 +53,17 @@ def current_lines(lines: DataFrame) -> DataFrame:
 def first_lines(lines: DataFrame) -> DataFrame:
     """The earliest read of every (file_id, line_no)."""
     return line_versions(lines, "first")
+
+
+def first_and_current(lines: DataFrame) -> DataFrame:
+    """Both versions of every line from one aggregate: state ('first' or 'current') plus the line columns."""
+    order = F.struct("read_at", "line_id")
+    value = F.struct("line_id", "text", "read_at")
+    both = lines.groupBy(*LINE_KEY).agg(F.min_by(value, order).alias("first"), F.max_by(value, order).alias("current"))
+    states = F.array(
+        F.struct(F.lit("first").alias("state"), F.col("first").alias("v")),
+        F.struct(F.lit("current").alias("state"), F.col("current").alias("v")),
+    )
+    return both.select(*LINE_KEY, F.explode(states).alias("_s")).select(
+        "_s.state", *LINE_KEY, "_s.v.line_id", "_s.v.text", "_s.v.read_at"
+    )

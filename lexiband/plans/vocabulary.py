@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexiband.functions.text import LETTER_PATTERN, WORD_PATTERN, lowered
 from lexiband.operators.bands import band_rows
 from lexiband.operators.counts import frequencies
-from lexiband.operators.lines import current_lines, first_lines
+from lexiband.operators.lines import current_lines, first_and_current
 from lexiband.operators.ranking import rank_items
 from lexiband.operators.tokens import tokens
 from lexiband.sources.scratch import materialize
@@ -180,20 +180,23 @@ def line_version_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def popular_band_changes(spark: SparkSession, base: str) -> DataFrame:
-    """file_id, word, change: words that entered or left a file's popular band."""
+    """file_id, word, change: words that entered or left a file's popular band.
+
+    Both states (first reads, current reads) are one corpus key apart, so a
+    single count and ranking covers them.
+    """
     lines = read_table(spark, base, "text_lines")
     files = _registered(spark, base).select("file_id")
-
-    def popular(state: DataFrame) -> DataFrame:
-        freq = _file_freq(state).join(files, "file_id", "left_semi")
-        rows = band_rows(rank_items(freq, "word", FILE), FILE)
-        return rows.where(F.col("band") == "popular").select("file_id", "word")
-
-    before = popular(first_lines(lines)).withColumn("_before", F.lit(True))
-    after = popular(current_lines(lines)).withColumn("_after", F.lit(True))
-    both = before.join(after, ["file_id", "word"], "full")
-    change = F.when(F.col("_before").isNull(), "entered").when(F.col("_after").isNull(), "left")
-    return both.select("file_id", "word", change.alias("change")).where(F.col("change").isNotNull())
+    states = first_and_current(lines)
+    keys = ["state", "file_id"]
+    freq = frequencies(tokens(states, "word", keep=keys), "word", keys).join(files, "file_id", "left_semi")
+    popular = band_rows(rank_items(freq, "word", keys), keys).where(F.col("band") == "popular")
+    flags = popular.groupBy("file_id", "word").agg(
+        F.max(F.col("state") == "first").alias("_before"),
+        F.max(F.col("state") == "current").alias("_after"),
+    )
+    change = F.when(~F.col("_before"), "entered").when(~F.col("_after"), "left")
+    return flags.select("file_id", "word", change.alias("change")).where(F.col("change").isNotNull())
 
 
 def non_letter_characters(spark: SparkSession, base: str) -> DataFrame:
