@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexiband.functions.thresholds import band_size
 from lexiband.operators.bands import band_rows
 from lexiband.operators.counts import frequencies
 from lexiband.operators.keys import join_on
@@ -132,3 +133,34 @@ def top_words_per_file(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     ranked = prof.word_freq.select("*", F.row_number().over(order).cast("long").alias("rank"))
     top = ranked.where(F.col("rank") <= k)
     return top.join(prof.files.select("file_id"), "file_id", "left_semi").select("file_id", "rank", "word", "frequency")
+
+
+def letter_ranks_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """file_id, rank, letter, frequency: every registered file's full letter ranking."""
+    prof = _profile(spark, base)
+    ranked = rank_items(prof.letter_freq, "letter", FILE)
+    return ranked.join(prof.files.select("file_id"), "file_id", "left_semi").select("file_id", "rank", "letter", "frequency")
+
+
+def report_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """file_id, word_band_rows, letter_band_rows, report_lines for every registered file.
+
+    Band sizes follow from the cut-offs alone, so this sizes report storage
+    from the summary without ranking anything.
+    """
+    summary = _profile(spark, base).summary()
+    sizes = {}
+    for kind in ("word", "letter"):
+        n = F.col(f"distinct_{kind}s")
+        bounds = [
+            (F.lit(1), F.col(f"{kind}_popular_max")),
+            (F.col(f"{kind}_common_min"), F.col(f"{kind}_common_max")),
+            (F.col(f"{kind}_rare_min"), n),
+        ]
+        sizes[kind] = sum((band_size(lo, hi, n) for lo, hi in bounds), F.lit(0)).cast("long")
+    return summary.select(
+        "file_id",
+        sizes["word"].alias("word_band_rows"),
+        sizes["letter"].alias("letter_band_rows"),
+        (F.lit(56) + sizes["word"] + sizes["letter"]).cast("long").alias("report_lines"),
+    )

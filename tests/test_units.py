@@ -210,3 +210,17 @@ def test_bucket_cap_splits_large_buckets(spark):
     expected = sorted(tuple(r) for r in rank_small(freq, "word", ["file_id"]).collect())
     for cap in (1, 2, 4):
         assert sorted(tuple(r) for r in rank_bucketed(freq, "word", ["file_id"], cap).collect()) == expected
+
+
+def test_report_line_counts_follow_band_sizes(spark):
+    from lexiband.plans.file_profile import corpus_report, report_sizes
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.001")
+    sizes = report_sizes(spark, base)
+    lines = corpus_report(spark, base).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("c"), F.max("line_no").alias("m"), F.min("line_no").alias("a")
+    )
+    joined = sizes.join(lines, "file_id")
+    assert joined.count() == sizes.count()
+    assert joined.where("c != report_lines or m != report_lines or a != 1").count() == 0
