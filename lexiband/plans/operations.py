@@ -113,7 +113,7 @@ def split_quarantine(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write bad line reads to ``quarantine/`` and the others to ``clean/``; return the bad ones."""
     lines = read_table(spark, base, "text_lines")
     bad = quarantine(lines, read_table(spark, base, "corpus_files"))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    bad.write.parquet(f"{out_dir}/quarantine")
     bad = spark.read.parquet(f"{out_dir}/quarantine")
-    lines.join(bad.select("line_id"), "line_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/clean")
+    lines.join(bad.select("line_id"), "line_id", "left_anti").write.parquet(f"{out_dir}/clean")
     return bad
