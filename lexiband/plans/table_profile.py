@@ -13,7 +13,7 @@ from lexiband.functions.thresholds import threshold_columns
 from lexiband.operators.bands import band
 from lexiband.operators.counts import frequencies, totals
 from lexiband.operators.lines import current_lines
-from lexiband.operators.ranking import rank_items
+from lexiband.operators.ranking import ordered, rank_items
 from lexiband.operators.tokens import normalize, tokens
 from lexiband.sources.tables import read_table
 
@@ -52,6 +52,11 @@ def letter_frequencies(spark: SparkSession, base: str) -> DataFrame:
     return table_frequencies(spark, base, "letter")
 
 
+def frequency_order(spark: SparkSession, base: str) -> DataFrame:
+    """word, frequency sorted by frequency descending, then word (a range-partitioned sort)."""
+    return ordered(word_frequencies(spark, base), "word")
+
+
 def total_words(spark: SparkSession, base: str) -> DataFrame:
     """One row: total_words."""
     return totals(word_frequencies(spark, base), "word").select("total_words")
