@@ -13,7 +13,10 @@ table). Words are therefore ranked in buckets:
    bucket, so every bucket is bounded. Bucket order agrees with item order.
 2. Items are numbered within their bucket, and each bucket is counted.
 3. Over the much smaller table of bucket sizes, an exclusive running sum per
-   corpus gives each bucket's offset, and the corpus total gives N.
+   corpus gives each bucket's offset, and the corpus total gives N. A
+   corpus has about 676 buckets per low frequency plus one per distinct
+   higher frequency (at most the square root of twice its occurrences), so
+   this per-corpus window stays small however large the corpus.
 4. Rank = offset + position in the bucket.
 
 The frequency table is hash-partitioned once by bucket; the in-bucket window,
