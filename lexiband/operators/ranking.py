@@ -82,6 +82,10 @@ def bucket_prefix_length(
     small; an item goes to the shortest level whose bucket is small enough,
     or to a bucket of its own.
     """
+    if freq.count() <= max_rows:
+        # No bucket can exceed the cap (on a written table this count reads
+        # only file footers).
+        return freq.select("*", F.lit(levels[0]).alias("_len"))
     sizes = freq.select(F.explode(F.array(*[_level_key(by, item, k) for k in levels])).alias("_key"))
     heavy = sizes.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_rows).select("_key")
     heavy_rows = heavy.count()
