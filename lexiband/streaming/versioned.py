@@ -48,3 +48,20 @@ def upsert(updates: DataFrame, path: str, batch_id: int, keys: list[str]) -> Dat
     previous = read_latest(spark, path, before=batch_id)
     merged = updates if previous is None else previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     return commit(merged.select(*updates.columns), path, batch_id)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch's rows as partition ``batch=<id>`` of ``path``.
+
+    A replayed batch rewrites its own partition only, so the table stays
+    exact; readers sum or union over all batches.
+    """
+    from pyspark.sql import functions as F
+
+    (
+        df.select("*", F.lit(batch_id).cast("long").alias("batch"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(path)
+    )
