@@ -50,18 +50,21 @@ def upsert(updates: DataFrame, path: str, batch_id: int, keys: list[str]) -> Dat
     return commit(merged.select(*updates.columns), path, batch_id)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, buckets: int | None = None, key: str = "file_id") -> None:
     """Store one micro-batch's rows as partition ``batch=<id>`` of ``path``.
 
     A replayed batch rewrites its own partition only, so the table stays
-    exact; readers sum or union over all batches.
+    exact; readers sum, union or take the latest value over all batches.
+    With ``buckets``, rows are also partitioned by a hash bucket of ``key``
+    (``bucket=<b>/batch=<id>``) so that readers of a few keys prune to their
+    buckets.
     """
     from pyspark.sql import functions as F
 
-    (
-        df.select("*", F.lit(batch_id).cast("long").alias("batch"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(path)
-    )
+    out = df.select("*", F.lit(batch_id).cast("long").alias("batch"))
+    parts = ["batch"]
+    if buckets:
+        # One file per bucket and batch: rows are shuffled to their bucket first.
+        out = out.select("*", F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")).repartition("bucket")
+        parts = ["bucket", "batch"]
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
