@@ -1,10 +1,10 @@
 """Structured Streaming versions of the profiler's jobs.
 
-Sources are folders of Parquet files read as streams. Results that must be
-kept current as keyed tables (counts, statuses, summaries) are written by
-``foreachBatch`` into versioned tables: batch ``b`` reads the latest
-committed version, applies its rows and commits version ``b``. A batch
-replayed after a restart rewrites the same version from the same input,
-so rows are neither lost nor counted twice; the stream's checkpoint keeps
-the source offsets and any streaming state.
+Sources are folders of Parquet files read as streams. Per-key state lives
+in Spark's state store (streaming aggregates, de-duplication and
+``applyInPandasWithState``), and the stream checkpoint keeps source offsets
+and state, so a restart neither loses nor double-counts rows. Sinks write
+only each micro-batch's changes, as partition ``batch=<id>``: a batch
+replayed after a failure rewrites exactly its own partition. Results are
+read back as the latest value or the sum per key.
 """
