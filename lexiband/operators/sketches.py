@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(token_rows: DataFrame, item: str, by: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """by + distinct_estimate (HyperLogLog++ with relative standard deviation ``rsd``)."""
-    return token_rows.groupBy(*by).agg(F.approx_count_distinct(item, rsd).cast("double").alias("distinct_estimate"))
+def approx_distinct(token_rows: DataFrame, item: str, by: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """by + distinct_estimate from a DataSketches HLL sketch per corpus.
+
+    With 2^14 buckets the relative standard error is about 0.8%. Small sets
+    stay in the sketch's list and set modes, which are near-exact and
+    compact, so corpora with few items neither lose items to register
+    collisions nor carry a full register array through the shuffle.
+    """
+    sketch = F.hll_sketch_agg(item, lg_config_k)
+    return token_rows.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_estimate"))
 
 
 def _misra_gries(counters: int):

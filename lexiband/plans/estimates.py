@@ -30,10 +30,10 @@ def _registered(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "corpus_files").select("file_id")
 
 
-def approx_distinct_words_per_file(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words_per_file(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
     """file_id, distinct_estimate for every registered file with words."""
     words = tokens(_current(spark, base), "word", keep=FILE)
-    est = approx_distinct(words, "word", FILE, rsd)
+    est = approx_distinct(words, "word", FILE, lg_config_k)
     return est.join(_registered(spark, base), "file_id", "left_semi")
 
 
