@@ -26,6 +26,7 @@ WIDTH_COLS = {"popular_bp": "h", "common_bp": "m", "rare_bp": "l"}
 
 
 def validated_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every request with its own columns plus file_id, reason and valid."""
     return validate(read_table(spark, base, "profile_requests"), read_table(spark, base, "corpus_files"))
 
 

@@ -39,6 +39,7 @@ def letter_occurrences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_frequencies(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """item, frequency of one kind ('word' or 'letter') over all current lines."""
     return frequencies(tokens(current_text(spark, base), kind), kind)
 
 
@@ -88,6 +89,7 @@ def letter_ranks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_thresholds(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """One row: n and the four cut-offs for one kind of item."""
     counts = totals(table_frequencies(spark, base, kind), kind)
     return counts.select(F.col(f"distinct_{kind}s").alias("n")).select("n", *threshold_columns("n"))
 
@@ -103,6 +105,7 @@ def letter_thresholds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_band(spark: SparkSession, base: str, kind: str, name: str) -> DataFrame:
+    """rank, item, frequency of one band of one kind over the whole table."""
     return band(ranked(spark, base, kind), name).select("rank", kind, "frequency")
 
 
@@ -122,12 +125,15 @@ def rare_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def popular_letters(spark: SparkSession, base: str) -> DataFrame:
+    """rank, letter, frequency of letter ranks 1..popular_max."""
     return table_band(spark, base, "letter", "popular")
 
 
 def common_letters(spark: SparkSession, base: str) -> DataFrame:
+    """rank, letter, frequency of letter ranks common_min..common_max."""
     return table_band(spark, base, "letter", "common")
 
 
 def rare_letters(spark: SparkSession, base: str) -> DataFrame:
+    """rank, letter, frequency of letter ranks rare_min..N."""
     return table_band(spark, base, "letter", "rare")

@@ -241,6 +241,7 @@ def letter_shares(letter_freq: DataFrame, by: list[str]) -> DataFrame:
 
 
 def registered_letter_freq(spark: SparkSession, base: str) -> DataFrame:
+    """file_id, letter, frequency of every registered file."""
     per_file = _file_freq(_current(spark, base), "letter")
     return per_file.join(_registered(spark, base).select("file_id"), "file_id", "left_semi")
 
