@@ -36,8 +36,9 @@ def line_versions(lines: DataFrame, state: str = "current", count_versions: bool
         raise ValueError(f"state must be 'current' or 'first', not {state!r}")
     aggs = [pick.alias("_v")]
     if count_versions:
-        # Re-reads of one line are few, so the set of its ids stays small.
-        aggs.append(F.size(F.collect_set("line_id")).cast("long").alias("versions"))
+        # A distinct count is planned as a de-duplicating aggregate, so even a
+        # line read a huge number of times builds no large buffer.
+        aggs.append(F.count_distinct("line_id").cast("long").alias("versions"))
     out = lines.groupBy(*LINE_KEY).agg(*aggs)
     cols = [*LINE_KEY, "_v.line_id", "_v.text", "_v.read_at"]
     if count_versions:

@@ -1,7 +1,7 @@
 """Run-log analytics: attempts, outcomes, failures and restarts.
 
 Exact repeated events share their ``log_id``. The per-attempt aggregates used
-here (flags, extremes, sets of times) are unchanged by repeats, so no
+here (flags and extremes) are unchanged by repeats, so no
 de-duplicating shuffle is needed before them; only plain counts of events
 count distinct ``log_id`` values.
 """
@@ -23,7 +23,6 @@ def attempts(run_log: DataFrame) -> DataFrame:
         F.max(status == "succeeded").alias("succeeded"),
         F.max(status == "failed").alias("failed"),
         F.min(F.when(status == "succeeded", F.col("event_at"))).alias("succeeded_at"),
-        F.collect_set(F.when(status == "started", F.col("event_at"))).alias("started_at"),
         F.min("event_at").alias("first_event_at"),
         F.max("event_at").alias("last_event_at"),
     )
@@ -36,10 +35,7 @@ def outcome(succeeded: F.Column, failed: F.Column) -> F.Column:
 def attempt_summary(run_log: DataFrame) -> DataFrame:
     """Per request: attempts, failures, final_status, event span, run_seconds."""
     per_attempt = attempts(run_log)
-    last = F.max_by(
-        F.struct("succeeded", "failed", "succeeded_at", "started_at"),
-        F.col("attempt"),
-    )
+    last = F.max_by(F.struct("attempt", "succeeded", "failed", "succeeded_at"), F.col("attempt"))
     per_request = per_attempt.groupBy("request_id").agg(
         F.count(F.lit(1)).cast("long").alias("attempts"),
         F.count(F.when(F.col("failed"), 1)).cast("long").alias("failures"),
@@ -47,16 +43,28 @@ def attempt_summary(run_log: DataFrame) -> DataFrame:
         F.min("first_event_at").alias("first_event_at"),
         F.max("last_event_at").alias("last_event_at"),
     )
+    # The latest start of the last attempt no later than its first success:
+    # its start events meet the success time in a join, then a plain max.
+    done = per_request.where(F.col("_last.succeeded_at").isNotNull()).select(
+        "request_id", F.col("_last.attempt").alias("attempt"), F.col("_last.succeeded_at").alias("_done")
+    )
+    starts = run_log.where(F.col("status") == "started").select("request_id", "attempt", F.col("event_at").alias("_start"))
+    started = (
+        starts.join(done, ["request_id", "attempt"])
+        .where(F.col("_start") <= F.col("_done"))
+        .groupBy("request_id")
+        .agg(F.max("_start").alias("_started"))
+    )
+    out = per_request.join(started, "request_id", "left")
     done_at = F.col("_last.succeeded_at")
-    started = F.array_max(F.filter(F.col("_last.started_at"), lambda t: t <= done_at))
-    return per_request.select(
+    return out.select(
         "request_id",
         "attempts",
         "failures",
         outcome(F.col("_last.succeeded"), F.col("_last.failed")).alias("final_status"),
         "first_event_at",
         "last_event_at",
-        F.when(done_at.isNotNull(), _seconds_between(done_at, started)).cast("double").alias("run_seconds"),
+        F.when(done_at.isNotNull(), _seconds_between(done_at, F.col("_started"))).cast("double").alias("run_seconds"),
     )
 
 

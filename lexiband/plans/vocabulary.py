@@ -147,7 +147,7 @@ def line_version_changes(spark: SparkSession, base: str) -> DataFrame:
     both = lines.groupBy("file_id", "line_no").agg(
         F.min_by(F.struct("line_id", "text"), order).alias("first"),
         F.max_by(F.struct("line_id", "text"), order).alias("cur"),
-        F.size(F.collect_set("line_id")).alias("_ids"),
+        F.count_distinct("line_id").alias("_ids"),
     ).where(F.col("_ids") >= 2)
     words = both.select(
         "file_id",
