@@ -7,9 +7,11 @@ version is the earliest read, ties going to the smallest ``line_id``. Exact
 repeated rows share their ``line_id`` and so count once.
 
 Both are one keyed aggregate (``max_by`` / ``min_by`` over the ordering
-struct) with map-side partial aggregation, so copies and re-reads collapse
-before the shuffle and no window sorts whole files. The key is the line, not
-the file, so a file holding a large share of all lines spreads over all tasks.
+struct) after a shuffle by line: re-reads of a line rarely sit in the same
+input task, so a map-side partial aggregate would sort every read (text
+included) for almost no reduction; shuffling first leaves a single sort, on
+the reduce side. The key is the line, not the file, so a file holding a
+large share of all lines spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def line_versions(lines: DataFrame, state: str = "current", count_versions: bool
         # A distinct count is planned as a de-duplicating aggregate, so even a
         # line read a huge number of times builds no large buffer.
         aggs.append(F.count_distinct("line_id").cast("long").alias("versions"))
-    out = lines.groupBy(*LINE_KEY).agg(*aggs)
+    out = lines.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(*aggs)
     cols = [*LINE_KEY, "_v.line_id", "_v.text", "_v.read_at"]
     if count_versions:
         cols.append("versions")
@@ -60,7 +62,9 @@ def first_and_current(lines: DataFrame) -> DataFrame:
     """Both versions of every line from one aggregate: state ('first' or 'current') plus the line columns."""
     order = F.struct("read_at", "line_id")
     value = F.struct("line_id", "text", "read_at")
-    both = lines.groupBy(*LINE_KEY).agg(F.min_by(value, order).alias("first"), F.max_by(value, order).alias("current"))
+    both = lines.repartition(*LINE_KEY).groupBy(*LINE_KEY).agg(
+        F.min_by(value, order).alias("first"), F.max_by(value, order).alias("current")
+    )
     states = F.array(
         F.struct(F.lit("first").alias("state"), F.col("first").alias("v")),
         F.struct(F.lit("current").alias("state"), F.col("current").alias("v")),
