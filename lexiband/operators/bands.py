@@ -27,11 +27,6 @@ def with_thresholds(
     return ranked.select("*", *threshold_columns("n", popular_bp, common_bp, rare_bp))
 
 
-def thresholds_row(counts: DataFrame, n: str) -> DataFrame:
-    """n plus the four default cut-offs for a table holding a count column."""
-    return counts.select(F.col(n).cast("long").alias("n"), *threshold_columns(n))
-
-
 def band(ranked: DataFrame, name: str, popular_bp=500, common_bp=500, rare_bp=500) -> DataFrame:
     """Rows of one band of a ranked table (columns of the ranked table kept)."""
     t = with_thresholds(ranked, popular_bp, common_bp, rare_bp)

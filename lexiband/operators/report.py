@@ -65,7 +65,6 @@ TABLE_TITLES = (
     ("letter", "common", "Common Letters"),
     ("letter", "rare", "Rare Letters"),
 )
-HEADERS = {"word": "Word", "letter": "Letter"}
 
 
 def _bounds(kind: str, band: str) -> tuple[Column, Column, Column]:

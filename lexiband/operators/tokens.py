@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from lexiband.functions.text import clean_text, letter_array, word_array
 
-KINDS = ("word", "letter")
-
-
 def normalize(lines: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns plus ``clean_text``; every row is kept, null stays null."""
     return lines.select(*keep, clean_text(text).alias("clean_text"))

@@ -38,7 +38,3 @@ def with_versions(table: DataFrame) -> DataFrame:
     return table.select(
         *LINE_KEY, "line_id", "text", "read_at", F.size("line_ids").cast("long").alias("versions")
     )
-
-
-def touched_files(batch: DataFrame) -> DataFrame:
-    return batch.select("file_id").distinct()

@@ -104,11 +104,6 @@ def corpus_report(spark: SparkSession, base: str) -> DataFrame:
     return _profile(spark, base, materialized=True).report().select("file_id", "line_no", "line")
 
 
-def live_file_summary(spark: SparkSession, base: str) -> DataFrame:
-    """The summary of files not withdrawn (the result of the batch job)."""
-    return _profile(spark, base, live_only=True).summary()
-
-
 def collection_word_bands(spark: SparkSession, base: str) -> DataFrame:
     """collection, band, rank, word, frequency: each collection as one corpus."""
     files = read_table(spark, base, "corpus_files").select("file_id", "collection")
