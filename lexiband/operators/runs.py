@@ -11,9 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _seconds_between(later: F.Column, earlier: F.Column) -> F.Column:
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(1e6)
+from lexiband.functions.times import seconds_between
 
 
 def attempts(run_log: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def attempt_summary(run_log: DataFrame) -> DataFrame:
         outcome(F.col("_last.succeeded"), F.col("_last.failed")).alias("final_status"),
         "first_event_at",
         "last_event_at",
-        F.when(done_at.isNotNull(), _seconds_between(done_at, F.col("_started"))).cast("double").alias("run_seconds"),
+        F.when(done_at.isNotNull(), seconds_between(done_at, F.col("_started"))).cast("double").alias("run_seconds"),
     )
 
 
