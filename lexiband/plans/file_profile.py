@@ -159,3 +159,21 @@ def report_sizes(spark: SparkSession, base: str) -> DataFrame:
         sizes["letter"].alias("letter_band_rows"),
         (F.lit(56) + sizes["word"] + sizes["letter"]).cast("long").alias("report_lines"),
     )
+
+
+def lang_word_bands(spark: SparkSession, base: str) -> DataFrame:
+    """lang, band, rank, word, frequency: each language label's files as one corpus.
+
+    Files without a label form their own corpus (lang null); lines of
+    unknown files are left out.
+    """
+    files = read_table(spark, base, "corpus_files").select("file_id", "lang")
+    current = current_lines(read_table(spark, base, "text_lines"))
+    per_file = frequencies(tokens(current, "word", keep=FILE), "word", FILE)
+    per_lang = (
+        per_file.join(files, "file_id")
+        .groupBy("lang", "word")
+        .agg(F.sum("frequency").cast("long").alias("frequency"))
+    )
+    ranked = rank_items(per_lang, "word", ["lang"])
+    return band_rows(ranked, ["lang"]).select("lang", "band", "rank", "word", "frequency")
