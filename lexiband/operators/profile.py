@@ -54,7 +54,7 @@ def materialized_frequency_tables(lines: DataFrame, by: Sequence[str] = (), text
     spark = lines.sparkSession
     path = new_scratch_dir(spark, "frequencies")
     both.write.partitionBy("kind").parquet(path)
-    table = spark.read.parquet(path)
+    table = spark.read.schema(both.schema).parquet(path)
     return tuple(
         table.where(F.col("kind") == kind).select(*by, F.col("item").alias(kind), "frequency") for kind in ("word", "letter")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexiband.operators.lines import current_lines, line_versions
 from lexiband.operators.profile import corpus_counts, frequency_tables
 from lexiband.operators.versions import merge_reads, with_versions
-from lexiband.sources.tables import read_table
+from lexiband.sources.tables import TABLES, read_table
 
 
 def merge_line_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -121,5 +121,6 @@ def update_file_summaries(
         new.write.parquet(path)
         summary = spark.read.parquet(path)
     if summary is None:
-        raise ValueError("no batches to apply")
+        # No batch at all: the summary of no reads.
+        return file_summaries(spark.createDataFrame([], TABLES["text_lines"]), files)
     return summary

@@ -40,7 +40,8 @@ def _squared_distance(centre: list[float]) -> F.Column:
 
 def _nearest(centres: list[list[float]]) -> F.Column:
     """struct(d2, cluster) of the nearest centre; ties go to the lower cluster."""
-    return F.least(*[F.struct(_squared_distance(c).alias("d2"), F.lit(i).alias("cluster")) for i, c in enumerate(centres)])
+    options = [F.struct(_squared_distance(c).alias("d2"), F.lit(i).alias("cluster")) for i, c in enumerate(centres)]
+    return options[0] if len(options) == 1 else F.least(*options)
 
 
 def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
@@ -52,6 +53,8 @@ def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
     """
     share_cols = [f"s_{c}" for c in ALPHABET]
     start = points.orderBy("file_id").limit(k).collect()
+    if not start:
+        return points.sparkSession.createDataFrame([], "file_id long, cluster int, distance double")
     centres = [[float(r[c]) for c in share_cols] for r in start]
     assigned = None
     for _ in range(max_rounds):

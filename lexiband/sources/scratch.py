@@ -33,4 +33,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_scratch_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is given, so an empty result reads back as an empty table.
+    return spark.read.schema(df.schema).parquet(path)
