@@ -47,32 +47,33 @@ def _nearest(centres: list[list[float]]) -> F.Column:
 def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
     """file_id, cluster, distance after Lloyd iterations from the k smallest file ids.
 
-    Each round is one aggregate over the (materialised) points that both
-    counts changed assignments and computes the new means; only k centres
-    reach the driver.
+    Each round is one aggregate over the (materialised) points: it assigns
+    every point to the nearest current centre, computes the new means and
+    counts the points whose assignment differs from the previous round's.
+    Only k centres reach the driver. Rounds stop when no assignment changes;
+    the final centres are then the means of the final assignment.
     """
     share_cols = [f"s_{c}" for c in ALPHABET]
     start = points.orderBy("file_id").limit(k).collect()
     if not start:
         return points.sparkSession.createDataFrame([], "file_id long, cluster int, distance double")
     centres = [[float(r[c]) for c in share_cols] for r in start]
-    assigned = None
+    previous = None
     for _ in range(max_rounds):
-        assigned = _nearest(centres)
-        previous = assigned
+        now = _nearest(centres)["cluster"]
+        moved = F.lit(0) if previous is None else (now != _nearest(previous)["cluster"]).cast("int")
         stats = (
-            points.select(assigned.alias("a"), *share_cols)
-            .groupBy(F.col("a.cluster").alias("cluster"))
-            .agg(F.count(F.lit(1)).alias("size"), *[F.avg(c).alias(c) for c in share_cols])
+            points.select(now.alias("cluster"), moved.alias("moved"), *share_cols)
+            .groupBy("cluster")
+            .agg(F.sum("moved").alias("moved"), *[F.avg(c).alias(c) for c in share_cols])
             .collect()
         )
+        if previous is not None and sum(r.moved for r in stats) == 0:
+            break
         updated = [list(c) for c in centres]
         for row in stats:
             updated[row.cluster] = [float(row[c]) for c in share_cols]
-        changed = points.where(_nearest(updated)["cluster"] != previous["cluster"]).limit(1).count()
-        centres = updated
-        if changed == 0:
-            break
+        previous, centres = centres, updated
     final = _nearest(centres)
     return points.select(
         "file_id", final["cluster"].cast("int").alias("cluster"), F.sqrt(final["d2"]).alias("distance")
