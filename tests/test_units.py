@@ -224,3 +224,28 @@ def test_report_line_counts_follow_band_sizes(spark):
     joined = sizes.join(lines, "file_id")
     assert joined.count() == sizes.count()
     assert joined.where("c != report_lines or m != report_lines or a != 1").count() == 0
+
+
+def test_ranks_with_two_nullable_corpus_keys(spark):
+    rows = [
+        ("news", "en", "alpha beta beta gamma"),
+        ("news", None, "beta beta delta"),
+        (None, None, "alpha alpha zeta"),
+        ("news", "en", "gamma gamma"),
+        (None, "de", "eins zwei zwei"),
+    ]
+    df = spark.createDataFrame(rows, "collection string, lang string, text string")
+    keys = ["collection", "lang"]
+    freq = frequencies(tokens(df, "word", keep=keys), "word", keys)
+    def norm(df):
+        return sorted(tuple("" if v is None else v for v in r) for r in df.collect())
+
+    expected = norm(rank_small(freq, "word", keys))
+    for cap in (1, 1 << 20):
+        assert norm(rank_bucketed(freq, "word", keys, cap)) == expected
+    assert {(r.collection, r.lang) for r in rank_bucketed(freq, "word", keys).collect()} == {
+        ("news", "en"),
+        ("news", None),
+        (None, None),
+        (None, "de"),
+    }
