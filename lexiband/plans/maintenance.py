@@ -9,6 +9,7 @@ from lexiband.operators.lines import current_lines, line_versions
 from lexiband.operators.profile import corpus_counts, frequency_tables
 from lexiband.operators.versions import merge_reads, with_versions
 from lexiband.sources.tables import TABLES, read_table
+from lexiband.streaming.batches import read_batches, write_batch
 
 
 def merge_line_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -71,21 +72,6 @@ def file_summaries(current: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def upsert_summaries(summary: DataFrame | None, table: DataFrame, batch: DataFrame, files: DataFrame) -> DataFrame:
-    """The summary table after a batch: touched files recomputed, others kept.
-
-    ``table`` is the current-lines table after merging ``batch``. Rows of
-    withdrawn files are dropped.
-    """
-    touched = batch.select("file_id").distinct()
-    fresh = file_summaries(table.join(touched, "file_id", "left_semi"), files)
-    live = files.where(F.col("deleted_at").isNull()).select("file_id")
-    if summary is None:
-        return fresh
-    kept = summary.join(touched, "file_id", "left_anti").join(live, "file_id", "left_semi")
-    return kept.unionByName(fresh)
-
-
 def update_file_summaries(
     spark: SparkSession,
     batches,
@@ -93,34 +79,38 @@ def update_file_summaries(
     state_dir: str,
     buckets: int = 64,
 ) -> DataFrame:
-    """Keep the per-file summary table current while batches of raw reads arrive.
+    """Keep a per-file summary table current while batches of raw reads arrive.
 
     Every batch is appended to a read log under ``state_dir/reads``,
     partitioned by a hash bucket of file_id. Only the files the batch touches
     are recomputed, from the log partitions that hold them (partition
-    pruning), and their rows replace the old ones in a new version of
-    ``state_dir/summary``; rows of withdrawn files are dropped. Appending a
-    batch twice changes nothing, because current lines ignore repeats. The
-    result equals a rebuild from all reads, whatever the batching.
+    pruning), and their fresh rows are stored as partition ``batch=<i>`` of
+    ``state_dir/summary``; nothing already stored is rewritten. The table is
+    each live file's row from its latest batch (rows of withdrawn files are
+    left out). Appending a batch twice changes nothing, because current
+    lines ignore repeats, and the result equals a rebuild from all reads,
+    whatever the batching.
     """
-    reads_dir, summary = f"{state_dir}/reads", None
-    live = files.where(F.col("deleted_at").isNull()).select("file_id")
+    reads_dir, summary_dir = f"{state_dir}/reads", f"{state_dir}/summary"
     for i, batch in enumerate(batches):
         keyed = batch.select("*", F.pmod(F.xxhash64("file_id"), F.lit(buckets)).alias("bucket"))
         keyed.write.mode("append").partitionBy("bucket").parquet(reads_dir)
         touched_buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]  # at most `buckets`
         touched = batch.select("file_id").distinct()
-        log = spark.read.parquet(reads_dir).where(F.col("bucket").isin(touched_buckets)).drop("bucket")
+        log = spark.read.schema(f"{TABLES['text_lines']}, bucket int").parquet(reads_dir)
+        log = log.where(F.col("bucket").isin(touched_buckets)).drop("bucket")
         fresh = file_summaries(current_lines(log.join(touched, "file_id", "left_semi")), files)
-        if summary is None:
-            new = fresh
-        else:
-            kept = summary.join(touched, "file_id", "left_anti").join(live, "file_id", "left_semi")
-            new = kept.unionByName(fresh)
-        path = f"{state_dir}/summary/v{i:06d}"
-        new.write.parquet(path)
-        summary = spark.read.parquet(path)
-    if summary is None:
-        # No batch at all: the summary of no reads.
-        return file_summaries(spark.createDataFrame([], TABLES["text_lines"]), files)
-    return summary
+        write_batch(fresh, summary_dir, i)
+    return current_summaries(spark, summary_dir, files)
+
+
+def current_summaries(spark: SparkSession, summary_dir: str, files: DataFrame) -> DataFrame:
+    """Each live file's summary row from the latest batch that touched it."""
+    schema = "file_id long, total_words long, distinct_words long, distinct_letters long, last_read_at timestamp_ntz, batch long"
+    stored = read_batches(spark, summary_dir, schema)
+    latest = stored.groupBy("file_id").agg(F.max_by(F.struct(*[c for c in SUMMARY_FIELDS]), F.col("batch")).alias("s"))
+    live = files.where(F.col("deleted_at").isNull()).select("file_id")
+    return latest.join(live, "file_id", "left_semi").select("file_id", *[f"s.{c}" for c in SUMMARY_FIELDS])
+
+
+SUMMARY_FIELDS = ("total_words", "distinct_words", "distinct_letters", "last_read_at")
