@@ -65,3 +65,15 @@ def test_landing_round_trip(spark, scratch):
     assert rows.where(F.col("text").contains("\n") | F.col("text").contains("\r")).count() == 0
     per_file = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), F.max("pos").alias("m"), F.min("pos").alias("a"))
     assert per_file.where("n != m or a != 1").count() == 0
+
+
+def test_refresh_rewrites_only_stale_reports(spark, scratch):
+    base = data_dir("sf0.001")
+    stale = {r.file_id for r in runs.refresh_stale_profiles(spark, base).collect()}
+    summary = operations.refresh_reports(spark, base, scratch)
+    assert {r.file_id for r in summary.collect()} == stale
+    written = {
+        int(os.path.basename(os.path.dirname(p)).split("=", 1)[1])
+        for p in glob.glob(os.path.join(scratch, "reports", "file_id=*", "report=*"))
+    }
+    assert written == stale
