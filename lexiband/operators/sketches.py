@@ -7,9 +7,8 @@ the shuffle, so its cost does not grow with the vocabulary.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +28,34 @@ def approx_distinct(token_rows: DataFrame, item: str, by: Sequence[str], lg_conf
 def _misra_gries(counters: int):
     """Per-partition Misra-Gries summary with ``counters`` counters.
 
-    Each Arrow batch is counted with a vectorised value count and merged into
-    the running summary; whenever the summary holds more than ``counters``
+    Each Arrow batch is counted with Arrow's vectorised value count, so only
+    the batch's distinct words become Python objects, and merged into the
+    running summary; whenever the summary holds more than ``counters``
     items, the (counters+1)-th largest count is subtracted from every item
     and non-positive items are dropped. Every count is then an underestimate
     by at most n / (counters + 1), n being the partition's occurrences.
     """
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches):
+        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
         summary = pd.Series(dtype="int64")
         for batch in batches:
-            counts = batch["word"].value_counts()
+            counted = pc.value_counts(batch.column(0))
+            counts = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                index=counted.field("values").to_pylist(),
+            )
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "estimate": summary.values.astype("int64")})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([str(w) for w in summary.index], pa.string()), pa.array(summary.to_numpy(), pa.int64())],
+            names=["word", "estimate"],
+        )
 
     return summarize
 
@@ -58,7 +69,7 @@ def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) ->
     phi*T and none below (phi - eps)*T. Only the summaries are shuffled.
     """
     counters = math.ceil(1 / eps)
-    summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, estimate long")
+    summaries = words.select("word").mapInArrow(_misra_gries(counters), "word string, estimate long")
     merged = summaries.groupBy("word").agg(F.sum("estimate").cast("long").alias("estimate"))
     total = words.agg(F.count(F.lit(1))).scalar()
     return merged.where(F.col("estimate") >= F.lit(phi - eps) * total).select("word", "estimate")
