@@ -81,3 +81,25 @@ def test_sampled_bands_are_bands_of_the_sample(spark):
     popular = sorted((r.rank, r.sample_frequency) for r in got if r.band == "popular")
     assert [p[0] for p in popular] == list(range(1, len(popular) + 1))
     assert all(a[1] >= b[1] for a, b in zip(popular, popular[1:]))
+
+
+def test_heavy_hitter_bounds_when_summaries_prune(spark):
+    import random
+
+    from lexiband.operators.sketches import heavy_hitters
+
+    # Made-up tokens: a few heavy words among thousands of light ones.
+    rng = random.Random(7)
+    words = ["heavy"] * 900 + ["large"] * 600 + ["mid"] * 260 + [f"w{i}" for i in range(4000) for _ in range(2)]
+    rng.shuffle(words)
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(8)
+    phi, eps = 0.05, 0.02  # 50 counters per partition
+    total = len(words)
+    freq = {}
+    for w in words:
+        freq[w] = freq.get(w, 0) + 1
+    got = {r.word: r.estimate for r in heavy_hitters(df, phi, eps).collect()}
+    assert {w for w, f in freq.items() if f >= phi * total} <= set(got)
+    for w, e in got.items():
+        assert freq[w] >= (phi - eps) * total
+        assert freq[w] - eps * total <= e <= freq[w]

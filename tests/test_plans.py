@@ -46,3 +46,13 @@ def test_withdrawn_filter_reaches_the_scan(spark):
 
     plan = plan_text(withdraw_deleted_reports(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(deleted_at)]" in plan
+
+
+def test_line_versions_sort_only_after_the_shuffle(spark):
+    from lexiband.operators.lines import current_lines
+    from lexiband.sources.tables import read_table
+
+    plan = plan_text(current_lines(read_table(spark, data_dir("sf0.001"), "text_lines")))
+    scan_side = plan.split("Exchange hashpartitioning(file_id", 1)[1]
+    # Below the shuffle there is only the scan: no map-side sort of the reads.
+    assert "Sort [" not in scan_side and "SortAggregate" not in scan_side
