@@ -1,7 +1,10 @@
 """Laws of the whole-table profile on the test tables."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from lexiband.operators.ranking import rank_bucketed
 from lexiband.plans import table_profile
 from tests.conftest import data_dir
 
@@ -24,3 +27,22 @@ def test_frequency_order_is_sorted(spark):
     rows = table_profile.frequency_order(spark, data_dir("sf0.001")).collect()
     keys = [(-r.frequency, r.word) for r in rows]
     assert keys == sorted(keys)
+
+
+WORDS = st.text(alphabet="ab", min_size=1, max_size=18)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.dictionaries(st.tuples(st.sampled_from([1, 2]), WORDS), st.integers(min_value=1, max_value=3), min_size=1, max_size=40),
+    st.sampled_from([1, 2, 3, 5]),
+)
+def test_bucketed_ranks_match_a_sort(spark, table, cap):
+    rows = [(corpus, word, freq) for (corpus, word), freq in table.items()]
+    freq = spark.createDataFrame(rows, "corpus long, word string, frequency long")
+    got = sorted(tuple(r) for r in rank_bucketed(freq, "word", ["corpus"], cap).collect())
+    exp = []
+    for corpus in {c for c, _, _ in rows}:
+        items = sorted(((-f, w) for c, w, f in rows if c == corpus))
+        exp += [(corpus, i + 1, w, -f, len(items)) for i, (f, w) in enumerate(items)]
+    assert got == sorted(exp)
