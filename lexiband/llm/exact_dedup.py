@@ -32,7 +32,8 @@ def frequent_digests(digests: DataFrame, tracked: int = TRACKED) -> DataFrame:
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(hash, {tracked})").alias("sketch"))
     )
-    merged = per_group.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouped by a constant, so that no rows give no sketch.
+    merged = per_group.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
     return merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("top")).select("top.item").toDF("hash")
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiband.llm import exact_dedup, jaccard_join, language_id, main_text, mixing, neighbours, packing, sharding
+from lexiband.llm import exact_dedup, jaccard_join, language_id, line_dedup, main_text, mixing, neighbours, packing, sharding
 
 MAX_TOKENS = 1024
 MIX_WEIGHTS = (5, 2, 1)
@@ -76,3 +76,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the group of documents with nearly the same five-word shingles."""
     return jaccard_join.similar_documents(read(spark, sf_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its lines that an earlier document or line already has, up to one changed word."""
+    return line_dedup.line_report(read(spark, sf_dir, "documents"))
