@@ -1,6 +1,6 @@
 """Repeated lines across documents, exact or with one word changed.
 
-Lines are compared as sequences of words with A-Z in lower case. A line goes
+Lines are compared as sequences of words in lower case. A line goes
 if an earlier one (by document id, then line number) is equal or, for lines of
 at least ``NEAR_WORDS`` words, within an edit distance of one word: a word
 replaced, inserted or left out.
@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexiband.llm.text import lower_ascii, words
+from lexiband.llm.text import SPACE
 from lexiband.sources.scratch import materialize
 
 MIN_WORDS = 2
@@ -38,13 +38,28 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", _document_key(docs).alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _halves(found: Column) -> Column:
+def _plain(line: Column) -> Column:
+    """The line's words in lower case with single spaces between them."""
+    uneven = line.contains("  ")
+    for space in "\t\x0b\x0c\r":
+        uneven = uneven | line.contains(space)
+    return F.lower(F.trim(F.when(uneven, F.regexp_replace(line, SPACE, " ")).otherwise(line)))
+
+
+def _word_count(plain: Column) -> Column:
+    return F.when(plain == "", 0).otherwise(F.octet_length(plain) - F.octet_length(F.replace(plain, F.lit(" "), F.lit(""))) + 1)
+
+
+def _halves(plain: Column, count: Column) -> Column:
     """Hashes of a line's first and last words, about half of them, so that near lines have one in common."""
-    size = F.size(found)
-    lengths = F.array_distinct(F.array(F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")))
-    first = F.transform(lengths, lambda n: F.xxhash64(F.lit("first"), n, F.slice(found, 1, n)))
-    last = F.transform(lengths, lambda n: F.xxhash64(F.lit("last"), n, F.slice(found, size - n + 1, n)))
-    return F.when(size >= NEAR_WORDS, F.concat(first, last)).otherwise(F.array().cast("array<long>"))
+
+    def half(words: Column) -> list[Column]:
+        first, last = F.call_function("substring_index", plain, F.lit(" "), words), F.call_function("substring_index", plain, F.lit(" "), -words)
+        return [F.xxhash64(F.lit("first"), words, first), F.xxhash64(F.lit("last"), words, last)]
+
+    shorter, longer = F.floor((count - 1) / 2).cast("int"), F.floor(count / 2).cast("int")
+    even = F.when(count % 2 == 0, F.array(*half(shorter), *half(longer))).otherwise(F.array(*half(longer)))
+    return F.when(count >= NEAR_WORDS, even).otherwise(F.array().cast("array<long>"))
 
 
 def _within_one_word(a: Column, b: Column) -> Column:
@@ -82,7 +97,7 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     places = some.groupBy("at.doc").agg(F.collect_list(F.struct("at.line_no", "line", "at")).alias("wanted"))
     texts = docs.select(_document_key(docs).alias("doc"), F.split("text", "\n").alias("lines")).join(places, "doc")
     wanted = texts.select(F.explode(F.transform("wanted", lambda w: F.struct(
-        w["line"].alias("line"), w["at"].alias("at"), words(lower_ascii(F.get("lines", w["line_no"]))).alias("words")
+        w["line"].alias("line"), w["at"].alias("at"), F.split(_plain(F.get("lines", w["line_no"])), " ").alias("words")
     ))).alias("w")).select("w.*")
     near = materialize(wanted.dropDuplicates(["line"]), "lines")
 
@@ -108,14 +123,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     stands. Lines of fewer than ``MIN_WORDS`` words never count as repeated.
     Equal rows of ``docs`` are one document.
     """
-    found = words(lower_ascii(F.col("line")))
-    at = F.struct("doc_id", "doc", "line_no").alias("at")
-    # The one-element array binds the words to a name, so they are split once.
-    read = F.get(F.transform(F.array(found), lambda w: F.struct(
-        F.size(w).alias("size"), F.struct(F.xxhash64(w).alias("a"), F.xxhash64(F.lit(1), w).alias("b")).alias("line"), _halves(w).alias("halves")
-    )), 0)
-    lines = _lines(docs).select(at, read.alias("read")).select("at", "read.*").where(F.col("size") >= MIN_WORDS)
-    lines = materialize(lines.drop("size"), "lines")
+    lines = _lines(docs).select(F.struct("doc_id", "doc", "line_no").alias("at"), _plain(F.col("line")).alias("plain"))
+    lines = lines.select("at", "plain", _word_count(F.col("plain")).alias("count")).where(F.col("count") >= MIN_WORDS)
+    line = F.struct(F.xxhash64("plain").alias("a"), F.xxhash64(F.lit(1), "plain").alias("b"))
+    lines = materialize(lines.select("at", line.alias("line"), _halves(F.col("plain"), F.col("count")).alias("halves")), "lines")
     distinct = lines.groupBy("line").agg(F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("halves").alias("halves"))
     distinct = materialize(distinct, "distinct")
 

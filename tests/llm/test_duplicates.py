@@ -114,7 +114,7 @@ def brute_lines(texts):
     seen, dropped = [], set()
     for i, text in sorted((i, t) for i, t in texts if t is not None):
         for n, line in enumerate(text.split("\n")):
-            found = split_words(line)
+            found = split_words(line.lower())
             if len(found) >= 2:
                 near = len(found) >= 10
                 if any(found == o or near and len(o) >= 10 and within_one_word(found, o) for o in seen):
