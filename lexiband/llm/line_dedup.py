@@ -71,48 +71,53 @@ def _within_one_word(a: Column, b: Column) -> Column:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(variant, place, line, at): every line (line, at, words) without its word at ``place``, and whole at place 0.
+    """(variant, place, at): every line (at, words) without its word at ``place``, and whole at place 0.
 
     A sequence's hash is the exclusive or of its words' hashes with their
     positions, so the hashes of all variants come from running totals.
     """
-    placed = lines.select("line", "at", F.posexplode("words").alias("i", "word"))
-    own, moved = F.xxhash64("word", "i"), F.xxhash64("word", F.col("i") - 1)
-    line = Window.partitionBy("line")
+    placed = lines.select("at", F.posexplode("words").alias("i", "word"))
+    placed = placed.select("at", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+    line = Window.partitionBy("at")
     so_far = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = placed.select(
-        "line", "at", "i", own.alias("own"), F.bit_xor(own).over(so_far).alias("before"), F.bit_xor(moved).over(so_far).alias("moved"),
-        F.bit_xor(own).over(line).alias("whole"), F.bit_xor(moved).over(line).alias("all_moved"),
+        "at",
+        "i",
+        "own",
+        F.bit_xor("own").over(so_far).alias("before"),
+        F.bit_xor("moved").over(so_far).alias("moved"),
+        F.bit_xor("own").over(line).alias("whole"),
+        F.bit_xor("moved").over(line).alias("all_moved"),
     )
     without = F.col("before").bitwiseXOR(F.col("own")).bitwiseXOR(F.col("moved")).bitwiseXOR(F.col("all_moved"))
-    cut = summed.select(without.alias("variant"), (F.col("i") + 1).alias("place"), "line", "at")
-    return cut.unionByName(summed.where("i = 0").select(F.col("whole").alias("variant"), F.lit(0).alias("place"), "line", "at"))
+    cut = F.struct(without.alias("variant"), (F.col("i") + 1).alias("place"))
+    uncut = F.struct(F.col("whole").alias("variant"), F.lit(0).alias("place"))
+    both = F.when(F.col("i") == 0, F.array(cut, uncut)).otherwise(F.array(cut))
+    return summed.select("at", F.explode(both).alias("key")).select("key.variant", "key.place", "at")
 
 
 def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(line, origin): distinct lines with an earlier line within one word, and where the earliest such line is."""
     halves = distinct.select("line", "at", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
+    shared = halves.groupBy("half").agg(F.min("line.a").alias("a"), F.max("line.a").alias("b")).where("a <> b").select("half")
     some = halves.join(materialize(shared, "halves"), "half").select("line", "at").distinct()
-    places = some.groupBy("at.doc").agg(F.collect_list(F.struct("at.line_no", "line", "at")).alias("wanted"))
-    texts = docs.select(_document_key(docs).alias("doc"), F.split("text", "\n").alias("lines")).join(places, "doc")
-    wanted = texts.select(F.explode(F.transform("wanted", lambda w: F.struct(
-        w["line"].alias("line"), w["at"].alias("at"), F.split(_plain(F.get("lines", w["line_no"])), " ").alias("words")
-    ))).alias("w")).select("w.*")
-    near = materialize(wanted.dropDuplicates(["line"]), "lines")
+    places = some.groupBy("at.doc").agg(F.collect_list(F.struct("line", "at")).alias("wanted"))
+    texts = docs.select(_document_key(docs).alias("doc"), "text").join(places, "doc")
+    texts = texts.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted")).select("lines", "wanted.*")
+    near = texts.select("line", "at", F.split(_plain(F.get("lines", F.col("at.line_no"))), " ").alias("words"))
+    near = materialize(near.dropDuplicates(["at"]), "lines")
 
     variants = materialize(_variants(near), "variants")
     # One row per variant and place, so a variant has no more rows than a line has words.
-    earliest = variants.groupBy("variant", "place").agg(F.min("at").alias("origin"))
+    earliest = variants.groupBy("variant", "place").agg(F.min("at").alias("origin"), F.max("at").alias("last"))
     same = Window.partitionBy("variant")
     whole = F.min(F.when(F.col("place") == 0, F.col("origin"))).over(same)
-    any_place = F.min("origin").over(same)
-    origin = F.when(F.col("place") == 0, any_place).otherwise(F.least("origin", whole))
-    origins = materialize(earliest.select("variant", "place", origin.alias("origin"), F.count(F.lit(1)).over(same).alias("places")), "origins")
-    found = variants.join(origins, ["variant", "place"]).where("origin < at").groupBy("line").agg(F.min("origin").alias("origin"))
+    origin = F.when(F.col("place") == 0, F.min("origin").over(same)).otherwise(F.least("origin", whole))
+    origins = earliest.select("variant", "place", origin.alias("origin"), "last").where("origin < last").drop("last")
+    found = variants.join(materialize(origins, "origins"), ["variant", "place"]).where("origin < at").groupBy("at").agg(F.min("origin").alias("origin"))
 
     first = near.select(F.col("at").alias("origin"), F.col("words").alias("origin_words"))
-    verified = found.join(near, "line").join(first, "origin").where(_within_one_word(F.col("words"), F.col("origin_words")))
+    verified = found.join(near, "at").join(first, "origin").where(_within_one_word(F.col("words"), F.col("origin_words")))
     return verified.select("line", "origin")
 
 
