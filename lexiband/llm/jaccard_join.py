@@ -5,10 +5,9 @@ documents are linked when their sets' Jaccard similarity is at least 3/4. The
 join is exact and has these steps:
 
 1. Equal sets are merged, so copies cost nothing further.
-2. A set can only be linked if another one has at least 3/4 of its shingles,
-   so a set of which hardly any shingle occurs elsewhere is left out. This
-   looks at the ``SAMPLE`` smallest hashes: a linked set passes unless fewer
-   than ``SHARED`` of them are shared, which has a chance below 1e-14.
+2. The ``SAMPLE`` smallest hashes of a set are a random sample of it. Of linked
+   sets' samples at least ``SHARED`` are the same, but for a chance below 1e-14.
+   A set whose sample shares fewer with all others is left out.
 3. PartEnum: sets are compared within bands of similar size, where similar
    sets differ in at most k shingles. The hashes are split into more than k / 2
    groups of three parts, so in some group at most one part differs, and one
@@ -16,12 +15,14 @@ join is exact and has these steps:
    signature, and similar sets have one in common.
 4. In a bucket of sets with the same signature, all are compared with one
    pivot, the set that shares the most signatures. Comparing all pairs would
-   take the square of the bucket's size.
-5. Two sets of a bucket that aren't both linked with its pivot can only be
-   linked with each other if they share shingles that the pivot lacks, or if
-   both are smaller than the pivot and have nearly all their shingles from it.
-   Only such pairs are compared as well.
-6. Links are merged into components.
+   take the square of the bucket's size. This gives most links, and a first
+   version of the components.
+5. What is left are links between sets of a bucket that are in different
+   components. If one of the two is far from the pivot, their samples tell.
+   If both are near it, but not both linked with it, they either share
+   shingles that the pivot lacks, or are so much smaller than the pivot that
+   shingles from it are enough. Only such pairs are compared as well.
+6. All links together give the components.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from lexiband.llm.text import lower_ascii, words
 from lexiband.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
-SAMPLE = 32
-SHARED = 4
+SAMPLE = 64
+SHARED = 18
 
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -55,14 +56,18 @@ def linked(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= 75 * (a + b - shared)
 
 
+def _needed(n: Column, whole: float) -> Column:
+    """How many sampled hashes a linked set shares: three quarters of all where both sets are sampled ``whole``."""
+    return F.when(n <= whole, F.ceil(0.75 * n)).otherwise(SHARED)
+
+
 def _may_be_linked(sets: DataFrame) -> DataFrame:
     """The ``doc_id`` of the sets (doc_id, n, sample) of which enough sampled shingles occur in another set."""
-    sampled = materialize(sets.select("doc_id", "n", F.size("sample").alias("sampled"), F.explode("sample").alias("item")), "sampled")
+    sampled = materialize(sets.select("doc_id", "n", F.explode("sample").alias("item")), "sampled")
     repeated = materialize(sampled.groupBy("item").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("item"), "repeated")
-    found = sampled.join(repeated, "item").groupBy("doc_id", "n", "sampled").agg(F.count(F.lit(1)).alias("shared"))
-    # A set that is sampled whole must share three quarters; of a larger one, a few are enough to go on.
-    needed = F.when(F.col("n") == F.col("sampled"), F.ceil(0.75 * F.col("n"))).otherwise(SHARED)
-    return found.where(F.col("shared") >= needed).select("doc_id").distinct()
+    found = sampled.join(repeated, "item").groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("shared"))
+    # A linked set can be a third larger, and is still sampled whole up to this size.
+    return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * SAMPLE)).select("doc_id").distinct()
 
 
 def signatures(sets: DataFrame) -> DataFrame:
@@ -101,10 +106,10 @@ def signatures(sets: DataFrame) -> DataFrame:
     return full.unionByName(empties.select("doc_id", F.xxhash64("band", "group", "left_out", F.lit("empty")).alias("signature"))).distinct()
 
 
-def _compared_with_pivots(signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every set with the pivots of its buckets: (pivot, doc_id, n, pivot_n, shared, extra).
+def _with_pivots(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every set with the pivots of its buckets: (pivot, doc_id, n, pivot_n, sample, near).
 
-    ``extra`` are the set's shingles that the pivot lacks.
+    ``near`` sets share enough of their sample with the pivot to be linked with it.
     """
     sizes = materialize(signed.groupBy("signature").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets")
     members = materialize(signed.join(sizes, "signature"), "members")
@@ -112,49 +117,73 @@ def _compared_with_pivots(signed: DataFrame, sets: DataFrame) -> DataFrame:
     first = F.max(F.struct("weight", (-F.col("doc_id")).alias("_order"), F.col("doc_id").alias("pivot")))["pivot"]
     pivots = materialize(members.join(weight, "doc_id").groupBy("signature").agg(first.alias("pivot")), "pivots")
     pairs = members.join(pivots, "signature").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
-    own, other = sets.select("doc_id", "n", "items"), sets.toDF("pivot", "pivot_n", "pivot_items")
-    compared = pairs.join(own, "doc_id").join(other, "pivot")
-    extra = F.array_except("items", "pivot_items")
-    compared = compared.select("pivot", "doc_id", "n", "pivot_n", extra.alias("extra"))
-    return materialize(compared.withColumn("shared", F.col("n") - F.size("extra")), "compared")
-
-
-def _beside_pivots(compared: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) that may be linked although one of them isn't linked with the pivot of their bucket."""
-    marked = compared.withColumn("close", linked(F.col("shared"), F.col("n"), F.col("pivot_n")))
-
-    # They share shingles beyond the pivot's. First drop sets that share too few with anything to reach 3/4.
-    items = marked.select("pivot", "doc_id", "n", "shared", "close", F.explode("extra").alias("item"))
-    repeated = materialize(items.groupBy("pivot", "item").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets"), "extras")
-    items = materialize(items.join(repeated, ["pivot", "item"]), "extras")
-    enough = items.groupBy("pivot", "doc_id", "n", "shared").agg(F.count(F.lit(1)).alias("more"))
-    enough = enough.where(4 * (F.col("shared") + F.col("more")) >= 3 * F.col("n")).select("pivot", "doc_id")
-    items = materialize(items.join(enough, ["pivot", "doc_id"]), "extras")
-    apart = items.where("not close").select("pivot", "item", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("shared").alias("a_shared"))
-    others = items.select("pivot", "item", F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("shared").alias("b_shared"), "close")
-    # Of two sets that both are apart from the pivot, one order is enough.
-    met = apart.join(others, ["pivot", "item"]).where("a <> b and (close or a < b)")
-    met = met.groupBy("pivot", "a", "b", "a_n", "b_n", "a_shared", "b_shared").agg(F.count(F.lit(1)).alias("more"))
-    most = F.least("a_shared", "b_shared") + F.col("more")
-    sharing = met.where(linked(most, F.col("a_n"), F.col("b_n"))).select("a", "b")
-
-    # Or what they have in common comes from the pivot, and both are small enough for that to be 3/4.
-    room = F.floor(7 * F.col("shared") / 3 - F.col("n")).cast("long")
-    least = F.ceil(0.75 * F.col("n")).cast("long")
-    small = marked.where(~F.col("close") & (least <= room)).select(
-        "pivot", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.explode(F.sequence(least, room)).alias("b_n")
+    samples = sets.select("doc_id", "n", F.slice("items", 1, SAMPLE).alias("sample"))
+    met = pairs.join(samples, "doc_id").join(samples.toDF("pivot", "pivot_n", "pivot_sample"), "pivot")
+    near = F.size(F.array_intersect("sample", "pivot_sample")) >= _needed(F.greatest("n", "pivot_n"), SAMPLE)
+    return materialize(met.select("pivot", "doc_id", "n", "pivot_n", "sample", near.alias("near")), "met")
+
+
+def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """The near sets with their pivots: (pivot, doc_id, n, extra, shared, close); ``extra`` are shingles that the pivot lacks."""
+    pairs = met.where("near").select("pivot", "doc_id", "n", "pivot_n")
+    both = pairs.join(sets.select("doc_id", "items"), "doc_id").join(sets.select(F.col("doc_id").alias("pivot"), F.col("items").alias("others")), "pivot")
+    both = both.select("pivot", "doc_id", "n", "pivot_n", F.array_except("items", "others").alias("extra"))
+    both = both.withColumn("shared", F.col("n") - F.size("extra"))
+    return materialize(both.withColumn("close", linked(F.col("shared"), F.col("n"), F.col("pivot_n"))).drop("pivot_n"), "compared")
+
+
+def _meeting(items: DataFrame, enough: Column) -> DataFrame:
+    """Pairs (a, b) of different components that share items under the same pivot, one of them ``apart``.
+
+    ``items`` has (pivot, item, doc_id, n, shared, component, apart). Items of
+    one component only and sets for which ``enough``, a condition on n, shared
+    and their number of other items (more), fails are dropped before pairs are made.
+    """
+    items = materialize(items, "items")
+    mixed = items.groupBy("pivot", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    items = materialize(items.join(mixed.where("low <> high").select("pivot", "item"), ["pivot", "item"]), "items")
+    kept = items.groupBy("pivot", "doc_id", "n", "shared").agg(F.count(F.lit(1)).alias("more")).where(enough).select("pivot", "doc_id")
+    items = materialize(items.join(kept, ["pivot", "doc_id"]), "items")
+    sides = [items.select("pivot", "item", "apart", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n", "shared", "component")]) for side in "ab"]
+    met = sides[0].where("apart").drop("apart").join(sides[1], ["pivot", "item"])
+    # Of two sets that are both apart, one order is enough.
+    met = met.where("a_component <> b_component and (not apart or a_doc_id < b_doc_id)")
+    return met.groupBy("pivot", "a_doc_id", "b_doc_id", "a_n", "b_n", "a_shared", "b_shared").agg(F.count(F.lit(1)).alias("more"))
+
+
+def _beside_pivots(met: DataFrame, compared: DataFrame, links: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different components that may be linked although not both are linked with their pivot."""
+    groups = materialize(connected_components(links).toDF("doc_id", "component"), "groups")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    far = grouped(met).select("pivot", F.explode("sample").alias("item"), "doc_id", "n", F.lit(0).alias("shared"), "component", (~F.col("near")).alias("apart"))
+    far = _meeting(far, F.col("more") >= _needed(F.col("n"), 0.75 * SAMPLE))
+    far = far.where(F.col("more") >= _needed(F.greatest("a_n", "b_n"), SAMPLE))
+
+    compared = grouped(compared)
+    near = compared.select("pivot", F.explode("extra").alias("item"), "doc_id", "n", "shared", "component", (~F.col("close")).alias("apart"))
+    near = _meeting(near, 4 * (F.col("shared") + F.col("more")) >= 3 * F.col("n"))
+    near = near.where(linked(F.least("a_shared", "b_shared") + F.col("more"), F.col("a_n"), F.col("b_n")))
+
+    # What two sets have in common may also come from the pivot alone, if both have room for it.
+    room, least = F.floor(7 * F.col("shared") / 3 - F.col("n")).cast("int"), F.ceil(0.75 * F.col("n")).cast("int")
+    small = compared.where(~F.col("close") & (least <= room)).select(
+        "pivot", F.col("doc_id").alias("a_doc_id"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.explode(F.sequence(least, room)).alias("n")
     )
-    inside = marked.select("pivot", F.col("doc_id").alias("b"), F.col("n").cast("long").alias("b_n"), F.col("shared").alias("b_shared"))
-    inside = small.join(inside, ["pivot", "b_n"]).where((F.col("a") != F.col("b")) & linked(F.col("b_shared"), F.col("a_n"), F.col("b_n")))
-    return sharing.unionByName(inside.select("a", "b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    inside = small.join(compared.select("pivot", "n", "shared", "component", F.col("doc_id").alias("b_doc_id")), ["pivot", "n"])
+    inside = inside.where((F.col("a_component") != F.col("component")) & linked(F.col("shared"), F.col("a_n"), F.col("n")))
+    pairs = [p.select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")) for p in (far, near, inside)]
+    return pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct()
 
 
 def similar_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets (doc_id, n, items) that connect all sets with a similarity of at least 3/4."""
-    signed = materialize(signatures(sets), "signatures")
-    compared = _compared_with_pivots(signed, sets)
-    links = compared.where(linked(F.col("shared"), F.col("n"), F.col("pivot_n"))).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    more = _beside_pivots(compared).join(sets.toDF("a", "a_n", "a_items"), "a").join(sets.toDF("b", "b_n", "b_items"), "b")
+    met = _with_pivots(materialize(signatures(sets), "signatures"), sets)
+    compared = _compared(met, sets)
+    links = compared.where("close").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    more = _beside_pivots(met, compared, links).join(sets.toDF("a", "a_n", "a_items"), "a").join(sets.toDF("b", "b_n", "b_items"), "b")
     both = F.size(F.array_intersect("a_items", "b_items"))
     return links.unionByName(more.where(linked(both, F.col("a_n"), F.col("b_n"))).select("a", "b"))
 
