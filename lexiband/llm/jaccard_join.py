@@ -27,7 +27,7 @@ join is exact and has these steps:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiband.llm.components import connected_components
@@ -132,23 +132,25 @@ def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
     return materialize(both.withColumn("close", linked(F.col("shared"), F.col("n"), F.col("pivot_n"))).drop("pivot_n"), "compared")
 
 
-def _meeting(items: DataFrame, enough: Column) -> DataFrame:
-    """Pairs (a, b) of different components that share items under the same pivot, one of them ``apart``.
+def _meeting(items: DataFrame, needed: Column) -> DataFrame:
+    """Pairs (a, b) of different components under the same pivot, one of them ``apart``, that may have ``needed`` items in common.
 
-    ``items`` has (pivot, item, doc_id, n, shared, component, apart). Items of
-    one component only and sets for which ``enough``, a condition on n, shared
-    and their number of other items (more), fails are dropped before pairs are made.
+    ``items`` has (pivot, item, doc_id, n, shared, component, apart), and
+    ``needed`` follows from n and shared. Items of one component only don't
+    count. Of m items that do, two sets with r in common share one of their
+    m - r + 1 rarest, so only those make pairs.
     """
     items = materialize(items, "items")
-    mixed = items.groupBy("pivot", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    items = materialize(items.join(mixed.where("low <> high").select("pivot", "item"), ["pivot", "item"]), "items")
-    kept = items.groupBy("pivot", "doc_id", "n", "shared").agg(F.count(F.lit(1)).alias("more")).where(enough).select("pivot", "doc_id")
-    items = materialize(items.join(kept, ["pivot", "doc_id"]), "items")
-    sides = [items.select("pivot", "item", "apart", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n", "shared", "component")]) for side in "ab"]
-    met = sides[0].where("apart").drop("apart").join(sides[1], ["pivot", "item"])
+    mixed = items.groupBy("pivot", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
+    items = items.join(mixed.where("low <> high").select("pivot", "item", "sets"), ["pivot", "item"])
+    own = Window.partitionBy("pivot", "doc_id")
+    items = items.select("*", F.count(F.lit(1)).over(own).alias("more"), F.row_number().over(own.orderBy("sets", "item")).alias("rarity"))
+    items = materialize(items.where(F.col("rarity") <= F.col("more") - needed + 1), "items")
+    a = items.where("apart").select("pivot", "item", F.col("doc_id").alias("a"), F.col("component").alias("a_component"))
+    b = items.select("pivot", "item", F.col("doc_id").alias("b"), F.col("component").alias("b_component"), "apart")
     # Of two sets that are both apart, one order is enough.
-    met = met.where("a_component <> b_component and (not apart or a_doc_id < b_doc_id)")
-    return met.groupBy("pivot", "a_doc_id", "b_doc_id", "a_n", "b_n", "a_shared", "b_shared").agg(F.count(F.lit(1)).alias("more"))
+    met = a.join(b, ["pivot", "item"]).where("a_component <> b_component and (not apart or a < b)")
+    return met.select("a", "b").distinct()
 
 
 def _beside_pivots(met: DataFrame, compared: DataFrame, links: DataFrame) -> DataFrame:
@@ -159,22 +161,20 @@ def _beside_pivots(met: DataFrame, compared: DataFrame, links: DataFrame) -> Dat
         return rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
     far = grouped(met).select("pivot", F.explode("sample").alias("item"), "doc_id", "n", F.lit(0).alias("shared"), "component", (~F.col("near")).alias("apart"))
-    far = _meeting(far, F.col("more") >= _needed(F.col("n"), 0.75 * SAMPLE))
-    far = far.where(F.col("more") >= _needed(F.greatest("a_n", "b_n"), SAMPLE))
+    far = _meeting(far, _needed(F.col("n"), 0.75 * SAMPLE))
 
     compared = grouped(compared)
     near = compared.select("pivot", F.explode("extra").alias("item"), "doc_id", "n", "shared", "component", (~F.col("close")).alias("apart"))
-    near = _meeting(near, 4 * (F.col("shared") + F.col("more")) >= 3 * F.col("n"))
-    near = near.where(linked(F.least("a_shared", "b_shared") + F.col("more"), F.col("a_n"), F.col("b_n")))
+    near = _meeting(near, F.greatest(F.ceil(0.75 * F.col("n")) - F.col("shared"), F.lit(1)))
 
     # What two sets have in common may also come from the pivot alone, if both have room for it.
     room, least = F.floor(7 * F.col("shared") / 3 - F.col("n")).cast("int"), F.ceil(0.75 * F.col("n")).cast("int")
     small = compared.where(~F.col("close") & (least <= room)).select(
-        "pivot", F.col("doc_id").alias("a_doc_id"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.explode(F.sequence(least, room)).alias("n")
+        "pivot", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.explode(F.sequence(least, room)).alias("n")
     )
-    inside = small.join(compared.select("pivot", "n", "shared", "component", F.col("doc_id").alias("b_doc_id")), ["pivot", "n"])
+    inside = small.join(compared.select("pivot", "n", "shared", "component", F.col("doc_id").alias("b")), ["pivot", "n"])
     inside = inside.where((F.col("a_component") != F.col("component")) & linked(F.col("shared"), F.col("a_n"), F.col("n")))
-    pairs = [p.select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")) for p in (far, near, inside)]
+    pairs = [p.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) for p in (far, near, inside)]
     return pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct()
 
 
