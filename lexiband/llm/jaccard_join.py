@@ -5,9 +5,9 @@ documents are linked when their sets' Jaccard similarity is at least 3/4. The
 join is exact and has these steps:
 
 1. Equal sets are merged, so copies cost nothing further.
-2. The ``SAMPLE`` smallest hashes of a set are a random sample of it. Of linked
-   sets' samples at least ``SHARED`` are the same, but for a chance below 1e-14.
-   A set whose sample shares fewer with all others is left out.
+2. The smallest hashes of a set are a random sample of it. Of the ``FIRST``
+   smallest, linked sets have at least ``FIRST_SHARED`` in common, but for a
+   chance below 1e-12. A set that shares fewer with all others is left out.
 3. PartEnum: sets are compared within bands of similar size, where similar
    sets differ in at most k shingles. The hashes are split into more than k / 2
    groups of three parts, so in some group at most one part differs, and one
@@ -35,8 +35,9 @@ from lexiband.llm.text import lower_ascii, words
 from lexiband.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
-SAMPLE = 64
-SHARED = 18
+FIRST, FIRST_SHARED = 32, 5
+# A larger sample, for sets that may be linked: the chance to miss a link is below 1e-14.
+SAMPLE, SHARED = 64, 18
 
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -56,54 +57,54 @@ def linked(shared: Column, a: Column, b: Column) -> Column:
     return 100 * shared >= 75 * (a + b - shared)
 
 
-def _needed(n: Column, whole: float) -> Column:
+def _needed(n: Column, whole: float, shared: int = SHARED) -> Column:
     """How many sampled hashes a linked set shares: three quarters of all where both sets are sampled ``whole``."""
-    return F.when(n <= whole, F.ceil(0.75 * n)).otherwise(SHARED)
+    return F.when(n <= whole, F.ceil(0.75 * n)).otherwise(shared)
 
 
 def _may_be_linked(sets: DataFrame) -> DataFrame:
     """The ``doc_id`` of the sets (doc_id, n, sample) of which enough sampled shingles occur in another set."""
-    sampled = materialize(sets.select("doc_id", "n", F.explode("sample").alias("item")), "sampled")
+    sampled = sets.select("doc_id", "n", F.explode("sample").alias("item"))
     repeated = materialize(sampled.groupBy("item").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("item"), "repeated")
     found = sampled.join(repeated, "item").groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("shared"))
     # A linked set can be a third larger, and is still sampled whole up to this size.
-    return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * SAMPLE)).select("doc_id").distinct()
+    return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * FIRST, FIRST_SHARED)).select("doc_id").distinct()
 
 
 def signatures(sets: DataFrame) -> DataFrame:
-    """PartEnum signatures of sets (doc_id, n, items): distinct rows (signature, doc_id)."""
+    """PartEnum signatures of sets (doc_id, n, items): distinct rows (doc_id, signature)."""
     # Linked sets' sizes differ by a factor of 4/3 at most, so they fall into the same band or neighbouring ones.
     # Each set therefore signs for its own band and for the next, whose largest size bounds the differences.
-    band = F.floor(F.log(4 / 3, F.col("n").cast("double")) + 1e-9).cast("int")
+    own = F.floor(F.log(4 / 3, F.col("n").cast("double")) + 1e-9).cast("int")
     largest = F.ceil(F.pow(F.lit(4 / 3), F.col("band") + 1) + 1e-6)
-    banded = sets.select("doc_id", "items", F.explode(F.array(band, band + 1)).alias("band"))
     halves = F.floor(2 * largest / 7 / 2)
     # More groups than needed, as the same empty subset in two sets would say nothing.
-    banded = banded.select("*", halves.alias("halves"), (halves + 2 + F.floor(halves / 10)).alias("groups"))
-    part = F.pmod("item", 3 * F.col("groups"))
-    items = banded.select("doc_id", "band", "halves", "groups", F.explode("items").alias("item"))
-    items = items.select("*", F.floor(part / 3).alias("group"), (part % 3).alias("part"))
+    groups = halves + 2 + F.floor(halves / 10)
+    banded = sets.select("doc_id", "items", F.explode(F.array(own, own + 1)).alias("band")).withColumn("parts", 3 * groups)
+    items = banded.select("doc_id", "band", "parts", F.explode("items").alias("item")).withColumn("part", F.pmod("item", "parts"))
+    items = items.select("doc_id", "band", F.floor(F.col("part") / 3).cast("int").alias("group"), (F.col("part") % 3).alias("part"), "item")
     parts = [F.bit_xor(F.when(F.col("part") == k, F.col("item"))).alias(f"p{k}") for k in range(3)]
-    grouped = items.groupBy("doc_id", "band", "halves", "groups", "group").agg(*parts)
+    grouped = items.groupBy("doc_id", "band", "group").agg(*parts)
 
     def subset(a: str, b: str, left_out: int) -> Column:
         empty = F.col(a).isNull() & F.col(b).isNull()
         return F.when(~empty, F.xxhash64("band", "group", F.lit(left_out), a, b))
 
-    named = grouped.select("*", F.array(subset("p1", "p2", 0), subset("p0", "p2", 1), subset("p0", "p1", 2)).alias("subsets"))
+    subsets = F.array(subset("p1", "p2", 0), subset("p0", "p2", 1), subset("p0", "p1", 2))
+    named = materialize(grouped.select("doc_id", "band", "group", subsets.alias("subsets")), "subsets")
     full = named.select("doc_id", F.explode(F.array_compact("subsets")).alias("signature"))
 
     # A set with so many empty subsets that a similar one may share nothing else signs with them, too.
     whole = F.forall("subsets", lambda s: s.isNotNull())
-    known = named.groupBy("doc_id", "band", "halves", "groups").agg(
+    known = named.groupBy("doc_id", "band").agg(
         F.sum(whole.cast("int")).alias("whole"), F.collect_list(F.when(whole, F.col("group"))).alias("present")
     )
-    missing = F.array_except(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1), "present")
-    sparse = known.where(F.col("whole") <= F.col("halves")).select("doc_id", "band", F.explode(missing).alias("group"))
-    weak = sparse.join(named.select("doc_id", "band", "group", "subsets"), ["doc_id", "band", "group"], "left")
+    missing = F.array_except(F.sequence(F.lit(0), groups.cast("int") - 1), "present")
+    sparse = known.where(F.col("whole") <= halves).select("doc_id", "band", F.explode(missing).alias("group"))
+    weak = sparse.join(named, ["doc_id", "band", "group"], "left")
     empties = weak.select("doc_id", "band", "group", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("left_out"), "subsets")
     empties = empties.where(F.coalesce(F.get("subsets", F.col("left_out")).isNull(), F.lit(True)))
-    return full.unionByName(empties.select("doc_id", F.xxhash64("band", "group", "left_out", F.lit("empty")).alias("signature"))).distinct()
+    return full.unionByName(empties.select("doc_id", F.xxhash64("band", "group", "left_out", F.lit("empty")).alias("signature")))
 
 
 def _with_pivots(signed: DataFrame, sets: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def _beside_pivots(met: DataFrame, compared: DataFrame, links: DataFrame) -> Dat
 
 def similar_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets (doc_id, n, items) that connect all sets with a similarity of at least 3/4."""
-    met = _with_pivots(materialize(signatures(sets), "signatures"), sets)
+    met = _with_pivots(signatures(sets), sets)
     compared = _compared(met, sets)
     links = compared.where("close").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     more = _beside_pivots(met, compared, links).join(sets.toDF("a", "a_n", "a_items"), "a").join(sets.toDF("b", "b_n", "b_items"), "b")
@@ -194,10 +195,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id that is reached over links, the
     document's own included. Documents without words have no shingles and no
     links. Rows with a null id are not compared, and their component is null.
-    Rows that repeat an id count as one document.
+    Rows that repeat an id count as one document, with the smaller of their sets.
     """
     items = F.get(F.transform(F.array(shingles(F.col("text"))), lambda s: F.struct(
-        F.size(s).alias("n"), F.xxhash64(s).alias("h1"), F.xxhash64(F.lit(1), s).alias("h2"), F.slice(s, 1, SAMPLE).alias("sample")
+        F.size(s).alias("n"), F.xxhash64(s).alias("h1"), F.xxhash64(F.lit(1), s).alias("h2"), F.slice(s, 1, FIRST).alias("sample")
     )), 0)
     read = materialize(docs.select("doc_id", items.alias("set")).select("doc_id", "set.*"), "documents")
     some = read.where("n > 0 and doc_id is not null")
@@ -206,7 +207,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     candidates = _may_be_linked(distinct.withColumnRenamed("first", "doc_id"))
     texts = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", shingles(F.col("text")).alias("items"))
-    sets = materialize(texts.distinct().select("doc_id", F.size("items").alias("n"), "items"), "sets")
+    sets = texts.groupBy("doc_id").agg(F.min("items").alias("items")).select("doc_id", F.size("items").alias("n"), "items")
+    sets = materialize(sets, "sets")
     groups = connected_components(similar_links(sets)).toDF("first", "component")
 
     named = distinct.join(groups, "first", "left").select("h1", "h2", F.coalesce("component", "first").alias("component"))
