@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lexiband.llm.components import connected_components
 from lexiband.llm.text import lower_ascii, words
-from lexiband.sources.scratch import materialize
+from lexiband.sources.scratch import materialize, materialize_alone
 
 SHINGLE_WORDS = 5
 FIRST, FIRST_SHARED = 32, 5
@@ -121,7 +121,7 @@ def _with_pivots(signed: DataFrame, sets: DataFrame) -> DataFrame:
     samples = sets.select("doc_id", "n", F.slice("items", 1, SAMPLE).alias("sample"))
     met = pairs.join(samples, "doc_id").join(samples.toDF("pivot", "pivot_n", "pivot_sample"), "pivot")
     near = F.size(F.array_intersect("sample", "pivot_sample")) >= _needed(F.greatest("n", "pivot_n"), SAMPLE)
-    return materialize(met.select("pivot", "doc_id", "n", "pivot_n", "sample", near.alias("near")), "met")
+    return met.select("pivot", "doc_id", "n", "pivot_n", F.slice("sample", 1, FIRST).alias("sample"), near.alias("near"))
 
 
 def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
@@ -141,7 +141,6 @@ def _meeting(items: DataFrame, needed: Column) -> DataFrame:
     count. Of m items that do, two sets with r in common share one of their
     m - r + 1 rarest, so only those make pairs.
     """
-    items = materialize(items, "items")
     mixed = items.groupBy("pivot", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
     items = items.join(mixed.where("low <> high").select("pivot", "item", "sets"), ["pivot", "item"])
     own = Window.partitionBy("pivot", "doc_id")
@@ -156,13 +155,13 @@ def _meeting(items: DataFrame, needed: Column) -> DataFrame:
 
 def _beside_pivots(met: DataFrame, compared: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of different components that may be linked although not both are linked with their pivot."""
-    groups = materialize(connected_components(links).toDF("doc_id", "component"), "groups")
+    groups = materialize_alone(lambda: connected_components(links), "groups").toDF("doc_id", "component")
 
     def grouped(rows: DataFrame) -> DataFrame:
         return rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
     far = grouped(met).select("pivot", F.explode("sample").alias("item"), "doc_id", "n", F.lit(0).alias("shared"), "component", (~F.col("near")).alias("apart"))
-    far = _meeting(far, _needed(F.col("n"), 0.75 * SAMPLE))
+    far = _meeting(far, _needed(F.col("n"), 0.75 * FIRST, FIRST_SHARED))
 
     compared = grouped(compared)
     near = compared.select("pivot", F.explode("extra").alias("item"), "doc_id", "n", "shared", "component", (~F.col("close")).alias("apart"))
@@ -181,7 +180,7 @@ def _beside_pivots(met: DataFrame, compared: DataFrame, links: DataFrame) -> Dat
 
 def similar_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets (doc_id, n, items) that connect all sets with a similarity of at least 3/4."""
-    met = _with_pivots(signatures(sets), sets)
+    met = materialize_alone(lambda: _with_pivots(signatures(sets), sets), "met")
     compared = _compared(met, sets)
     links = compared.where("close").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     more = _beside_pivots(met, compared, links).join(sets.toDF("a", "a_n", "a_items"), "a").join(sets.toDF("b", "b_n", "b_items"), "b")
@@ -205,11 +204,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     distinct = some.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.any_value("n").alias("n"), F.any_value("sample").alias("sample"))
     distinct = materialize(distinct, "distinct")
 
-    candidates = _may_be_linked(distinct.withColumnRenamed("first", "doc_id"))
+    candidates = materialize_alone(lambda: _may_be_linked(distinct.withColumnRenamed("first", "doc_id")), "candidates")
     texts = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", shingles(F.col("text")).alias("items"))
     sets = texts.groupBy("doc_id").agg(F.min("items").alias("items")).select("doc_id", F.size("items").alias("n"), "items")
     sets = materialize(sets, "sets")
-    groups = connected_components(similar_links(sets)).toDF("first", "component")
+    groups = materialize_alone(lambda: connected_components(similar_links(sets)), "groups").toDF("first", "component")
 
     named = distinct.join(groups, "first", "left").select("h1", "h2", F.coalesce("component", "first").alias("component"))
     named = materialize(named, "components")

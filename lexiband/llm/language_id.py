@@ -134,7 +134,8 @@ def labelled_slices(docs: DataFrame, per_language: int) -> DataFrame:
     step = F.greatest(F.lit(SLICE_CHARS), F.floor(F.length("text") / SLICES)).cast("int")
     starts = F.transform(F.sequence(F.lit(0), F.lit(SLICES - 1)), lambda i: i * step + 1)
     slices = F.filter(F.transform(starts, lambda at: F.substring(F.col("text"), at, F.lit(SLICE_CHARS))), lambda s: s.rlike(r"\p{L}"))
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id")
+    # The chosen ids are at most ``per_language`` for each language.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
     return texts.select("lang", F.explode(slices).alias("slice"))
 
 

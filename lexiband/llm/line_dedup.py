@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexiband.llm.text import SPACE
-from lexiband.sources.scratch import materialize
+from lexiband.sources.scratch import materialize, materialize_alone
 
 MIN_WORDS = 2
 NEAR_WORDS = 10
@@ -135,7 +135,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = lines.groupBy("line").agg(F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("halves").alias("halves"))
     distinct = materialize(distinct, "distinct")
 
-    near = _near_lines(docs, distinct)
+    near = materialize_alone(lambda: _near_lines(docs, distinct), "near")
     decided = distinct.join(near, "line", "left").where("origin is not null or at <> last")
     decided = materialize(decided.select("line", F.coalesce("origin", "at").alias("origin")), "decided")
     return lines.join(decided, "line").where("at <> origin").select("at.*", "origin")
