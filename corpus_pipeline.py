@@ -18,6 +18,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents in which no language can be told: null text, or text without a letter."""
     found = language_id.predict(docs, language_id.fit(docs))
     rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("_id")).distinct()
+    # Written first, so its size is known and the texts are only shuffled if it is large.
+    rejected = materialize(rejected, "rejected")
     return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
 
 
@@ -30,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group of similar documents keep the one with the smallest id."""
     groups = jaccard_join.similar_documents(docs)
     others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(others, docs["doc_id"] == F.col("_id"), "left_anti")
+    return docs.join(materialize(others, "others"), docs["doc_id"] == F.col("_id"), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
