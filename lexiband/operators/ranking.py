@@ -5,23 +5,10 @@ code-point order, and numbered 1..N. Equal frequencies never share a rank.
 
 A plain ``row_number()`` over a window partitioned only by the corpus keys
 would send a whole vocabulary to one task (for a single corpus, the whole
-table). Words are therefore ranked in buckets:
-
-1. Every item falls into a bucket ``(corpus, frequency, prefix)``. The
-   prefix is 2 characters long, or longer (6, 16, the whole item) where a
-   shorter prefix would put more than ``max_bucket_rows`` items in one
-   bucket, so every bucket is bounded. Bucket order agrees with item order.
-2. Items are numbered within their bucket, and each bucket is counted.
-3. Over the much smaller table of bucket sizes, an exclusive running sum per
-   corpus gives each bucket's offset, and the corpus total gives N. A
-   corpus has about 676 buckets per low frequency plus one per distinct
-   higher frequency (at most the square root of twice its occurrences), so
-   this per-corpus window stays small however large the corpus.
-4. Rank = offset + position in the bucket.
-
-The frequency table is hash-partitioned once by bucket; the in-bucket window,
-the bucket count and the join with the offsets all reuse that partitioning.
-Only the bucket-size table is re-partitioned, by corpus.
+table). Words are therefore range-partitioned in rank order, over all corpora
+at once, and numbered within their partition. A partition's items start after
+those of the same corpus in earlier partitions; that offset comes from a
+running sum over a table of one row per partition and corpus.
 
 Letters (at most 26 per corpus) use a plain window per corpus.
 """
@@ -52,110 +39,33 @@ def rank_small(freq: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-# Prefix lengths tried for buckets, shortest first; a bucket still above the
-# row cap at the last length is split by the whole item (one item per bucket).
-PREFIX_LEVELS = (2, 6, 16)
-MAX_BUCKET_ROWS = 1 << 20
-
-
-def _level_key(by: Sequence[str], item: str, length: int) -> F.Column:
-    return F.struct(
-        *[F.col(c) for c in by], F.col("frequency"), F.lit(length).alias("_k"), F.substring(item, 1, length).alias("_p")
-    )
-
-
-# Heavy-bucket tables up to this many rows are broadcast; larger ones are
-# joined by a shuffle.
-BROADCAST_HEAVY_ROWS = 100_000
-
-
-def bucket_prefix_length(
-    freq: DataFrame, item: str, by: Sequence[str] = (), max_rows: int = MAX_BUCKET_ROWS, levels: Sequence[int] = PREFIX_LEVELS
-) -> DataFrame:
-    """freq plus ``_len``: the prefix length that keeps the item's bucket within ``max_rows``.
-
-    One aggregate counts the buckets of every level and the ones above the
-    cap are counted on the driver (an eager job: pass a table that is cheap
-    to re-read). Usually there are none and every item keeps the shortest
-    prefix. Otherwise the heavy buckets (at most total rows / max_rows per
-    level) are joined back by value, broadcast when their checked count is
-    small; an item goes to the shortest level whose bucket is small enough,
-    or to a bucket of its own.
-    """
-    if freq.count() <= max_rows:
-        # No bucket can exceed the cap (on a written table this count reads
-        # only file footers).
-        return freq.select("*", F.lit(levels[0]).alias("_len"))
-    sizes = freq.select(F.explode(F.array(*[_level_key(by, item, k) for k in levels])).alias("_key"))
-    heavy = sizes.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > max_rows).select("_key")
-    heavy_rows = heavy.count()
-    if heavy_rows == 0:
-        return freq.select("*", F.lit(levels[0]).alias("_len"))
-    out = freq
-    for k in levels:
-        marks = heavy.where(F.col("_key._k") == k).select(F.col("_key").alias(f"_h{k}"), F.lit(True).alias(f"_big{k}"))
-        if heavy_rows <= BROADCAST_HEAVY_ROWS:
-            marks = F.broadcast(marks)
-        out = out.join(marks, _level_key(by, item, k) == F.col(f"_h{k}"), "left").drop(f"_h{k}")
-    length = F.when(~F.coalesce(F.col(f"_big{levels[0]}"), F.lit(False)), F.lit(levels[0]))
-    for k in levels[1:]:
-        length = length.when(~F.coalesce(F.col(f"_big{k}"), F.lit(False)), F.lit(k))
-    length = length.otherwise(F.length(item))
-    return out.select(*freq.columns, length.alias("_len"))
-
-
-def rank_bucketed(
-    freq: DataFrame,
-    item: str,
-    by: Sequence[str] = (),
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
-    materialized_input: bool = False,
+def rank_large(
+    freq: DataFrame, item: str, by: Sequence[str] = (), materialized_input: bool = False, ranges: int | None = None
 ) -> DataFrame:
     """Ranks for large vocabularies, without funnelling a corpus into one task.
 
-    Columns: by, rank, item, frequency, n.
-
-    The bucket is one struct column holding the corpus keys, the frequency
-    and the item's prefix (of the length chosen by ``bucket_prefix_length``,
-    so no bucket exceeds ``max_bucket_rows``). The numbered table carries
-    only the bucket and the item; the bucket sizes are an aggregate of that
-    same window output, so both branches share one shuffle of the frequency
-    table, and the join back is a plain equi-join on the partitioning column
-    (nested null keys compare equal), which needs no further shuffle of the
-    numbered side. Bucket order equals item order: a key is a prefix of its
-    items, and a key shorter than its level holds only the item equal to it.
-
-    Pass ``materialized_input=True`` when ``freq`` is already a written
-    table; otherwise it is written to the checkpoint folder first.
+    Columns: by, rank, item, frequency, n. Pass ``materialized_input=True``
+    when ``freq`` is already a written table; otherwise it is written first,
+    as range partitioning reads it twice. ``ranges`` sets the number of
+    partitions; by default it follows from the session and the size.
     """
     if not materialized_input:
-        # Read twice (bucket check, ranking): written once instead of recomputed.
         freq = materialize(freq, "rank-input")
-    sized = bucket_prefix_length(freq, item, by, max_bucket_rows)
-    bucket = F.struct(*[F.col(c) for c in by], F.col("frequency"), F.expr(f"substring(`{item}`, 1, _len)").alias("_prefix"))
-    keyed = sized.select(F.col(item), bucket.alias("_bucket"))
-    numbered = keyed.select("*", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.asc(item))).alias("_pos"))
-    sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_size"))
-    keys = [F.col(f"_bucket.{c}").alias(c) for c in by]
-    running = (
-        Window.partitionBy(*by)
-        .orderBy(F.desc("frequency"), F.asc("_prefix"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    order = [F.desc("frequency"), F.asc(item)]
+    keys = [*[F.asc(c) for c in by], *order]
+    placed = freq.select(*by, item, "frequency").repartitionByRange(*([ranges] if ranges else []), *keys)
+    placed = materialize(placed.withColumn("_part", F.spark_partition_id()), "ranges")
+    position = F.row_number().over(Window.partitionBy("_part", *by).orderBy(*order))
+    sizes = placed.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_size"))
+    corpus = Window.partitionBy(*by)
     offsets = sizes.select(
-        "_bucket", *keys, F.col("_bucket.frequency").alias("frequency"), F.col("_bucket._prefix").alias("_prefix"), "_size"
-    ).select(
-        F.col("_bucket").alias("_b"),
-        (F.sum("_size").over(running) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*by)).cast("long").alias("n"),
+        F.struct("_part", *by).alias("_range"),
+        (F.sum("_size").over(corpus.orderBy("_part")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(corpus).cast("long").alias("n"),
     )
-    joined = numbered.join(offsets, numbered["_bucket"] == offsets["_b"], "inner")
-    return joined.select(
-        *keys,
-        (F.col("_offset") + F.col("_pos")).cast("long").alias("rank"),
-        item,
-        F.col("_bucket.frequency").alias("frequency"),
-        "n",
+    numbered = placed.select(*by, item, "frequency", F.struct("_part", *by).alias("_of"), position.alias("_position"))
+    return numbered.join(offsets, F.col("_of") == F.col("_range")).select(
+        *by, (F.col("_offset") + F.col("_position")).cast("long").alias("rank"), item, "frequency", "n"
     )
 
 
@@ -163,16 +73,15 @@ def rank_items(
     freq: DataFrame,
     item: str,
     by: Sequence[str] = (),
-    max_bucket_rows: int = MAX_BUCKET_ROWS,
     materialized_input: bool = False,
 ) -> DataFrame:
     """Rank the items of a frequency table within each corpus.
 
-    Letters use a window per corpus; other items the bucketed ranking.
+    Letters use a window per corpus; other items the range-partitioned ranking.
     """
     if item == "letter":
         return rank_small(freq, item, by)
-    return rank_bucketed(freq, item, by, max_bucket_rows, materialized_input)
+    return rank_large(freq, item, by, materialized_input)
 
 
 def ordered(freq: DataFrame, item: str, by: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ from lexiband.operators.keys import join_on
 
 # A standalone master URL: 'spark://', a host without '/', ':' or white
 # space, then ':' and a port number.
-STANDALONE_MASTER = r"(?U)^spark://[^/:\s]+:[0-9]+$"
+STANDALONE_MASTER = r"(?U)^spark://[^/:\s]+:[0-9]+\z"
 REASONS = ("no_file_name", "no_output_dir", "bad_master", "bad_widths", "no_such_file")
 ARGUMENTS = ("mode", "master", "input_dir", "output_dir", "file_name", "popular_bp", "common_bp", "rare_bp")
 PATH = ("bucket", "input_dir", "file_name")

@@ -25,54 +25,18 @@ def approx_distinct(token_rows: DataFrame, item: str, by: Sequence[str], lg_conf
     return token_rows.groupBy(*by).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_estimate"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with ``counters`` counters.
-
-    Each Arrow batch is counted with Arrow's vectorised value count, so only
-    the batch's distinct words become Python objects, and merged into the
-    running summary; whenever the summary holds more than ``counters``
-    items, the (counters+1)-th largest count is subtracted from every item
-    and non-positive items are dropped. Every count is then an underestimate
-    by at most n / (counters + 1), n being the partition's occurrences.
-    """
-
-    def summarize(batches):
-        import pandas as pd
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counted = pc.value_counts(batch.column(0))
-            counts = pd.Series(
-                counted.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                index=counted.field("values").to_pylist(),
-            )
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([str(w) for w in summary.index], pa.string()), pa.array(summary.to_numpy(), pa.int64())],
-            names=["word", "estimate"],
-        )
-
-    return summarize
-
-
 def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """word, estimate for every word with frequency >= phi * total.
 
-    Partition summaries (Misra-Gries, 1/eps counters) are summed per word;
-    the summed count underestimates a word's frequency by at most eps*T, so
-    reporting estimates >= (phi - eps)*T returns every word at or above
-    phi*T and none below (phi - eps)*T. Only the summaries are shuffled.
+    One frequent-items sketch with 10 / eps counters, merged from the tasks'
+    sketches, gives the counts and one aggregate the total. Estimates of at
+    least (phi - eps) * total are reported, which is every word at or above
+    phi * total and none below (phi - eps) * total.
     """
-    counters = math.ceil(1 / eps)
-    summaries = words.select("word").mapInArrow(_misra_gries(counters), "word string, estimate long")
-    merged = summaries.groupBy("word").agg(F.sum("estimate").cast("long").alias("estimate"))
-    total = words.agg(F.count(F.lit(1))).scalar()
-    return merged.where(F.col("estimate") >= F.lit(phi - eps) * total).select("word", "estimate")
+    most = math.ceil(1 / (phi - eps)) + 1
+    found = words.agg(F.expr(f"approx_top_k(word, {most}, {math.ceil(10 / eps)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    rows = found.select("total", F.explode("top").alias("top")).select("total", F.col("top.item").alias("word"), F.col("top.count").alias("estimate"))
+    return rows.where(F.col("estimate") >= F.lit(phi - eps) * F.col("total")).select("word", "estimate")
 
 
 def length_quantiles(words: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:

@@ -50,11 +50,13 @@ def approx_word_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def sampled_word_bands(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """band, rank, word, sample_frequency, estimated_frequency from a line sample.
 
-    A Bernoulli sample of the current lines is profiled as one corpus; its
+    A Bernoulli sample of the lines, drawn by a hash of file and line number
+    so that all reads of a line stay together, is profiled as one corpus; its
     ranks estimate the whole table's, and sample counts scaled by 1/fraction
     estimate the full frequencies.
     """
-    sample = _current(spark, base).sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64("file_id", "line_no", F.lit(seed)), F.lit(1_000_000))
+    sample = current_lines(read_table(spark, base, "text_lines").where(draw < F.lit(fraction * 1_000_000)))
     ranked = rank_items(frequencies(tokens(sample, "word"), "word"), "word")
     rows = band_rows(ranked)
     return rows.select(

@@ -92,7 +92,10 @@ def update_file_summaries(
     whatever the batching.
     """
     reads_dir, summary_dir = f"{state_dir}/reads", f"{state_dir}/summary"
-    for i, batch in enumerate(batches):
+    # Batches of earlier calls keep their numbers.
+    last = read_batches(spark, summary_dir, "file_id long, batch long").agg(F.max("batch")).first()[0]
+    first = 0 if last is None else last + 1
+    for i, batch in enumerate(batches, first):
         keyed = batch.select("*", F.pmod(F.xxhash64("file_id"), F.lit(buckets)).alias("bucket"))
         keyed.write.mode("append").partitionBy("bucket").parquet(reads_dir)
         touched_buckets = [r.bucket for r in keyed.select("bucket").distinct().collect()]  # at most `buckets`

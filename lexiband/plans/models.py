@@ -51,7 +51,8 @@ def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
     every point to the nearest current centre, computes the new means and
     counts the points whose assignment differs from the previous round's.
     Only k centres reach the driver. Rounds stop when no assignment changes;
-    the final centres are then the means of the final assignment.
+    the final centres are the means of the final assignment, also when
+    ``max_rounds`` ends the search first.
     """
     share_cols = [f"s_{c}" for c in ALPHABET]
     start = points.orderBy("file_id").limit(k).collect()
@@ -74,9 +75,10 @@ def kmeans(points: DataFrame, k: int = 4, max_rounds: int = 100) -> DataFrame:
         for row in stats:
             updated[row.cluster] = [float(row[c]) for c in share_cols]
         previous, centres = centres, updated
-    final = _nearest(centres)
+    cluster = _nearest(previous or centres)["cluster"]
+    distances = F.array(*[_squared_distance(c) for c in centres])
     return points.select(
-        "file_id", final["cluster"].cast("int").alias("cluster"), F.sqrt(final["d2"]).alias("distance")
+        "file_id", cluster.cast("int").alias("cluster"), F.sqrt(F.element_at(distances, cluster + 1)).alias("distance")
     )
 
 

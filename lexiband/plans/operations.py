@@ -52,7 +52,7 @@ def run_requests(
 
     Writes ``quarantine/`` (invalid requests with their reason),
     ``reports/output_dir=<dir>/report=output-<file_name>/`` (one report per
-    distinct output folder and name) and appends ``started`` then
+    distinct output folder and name, that of its latest request) and appends ``started`` then
     ``succeeded`` or ``failed`` events to ``run_log/``. ``only`` restricts the
     run to some request ids; ``attempts`` gives (request_id, attempt) to log,
     attempt 1 otherwise. Returns the report lines per request.
@@ -71,15 +71,13 @@ def run_requests(
     try:
         profiles = RequestProfiles(valid, read_table(spark, base, "text_lines"))
         lines = profiles.per_request(profiles.report())
-        named = lines.join(
-            valid.select("request_id", "output_dir", F.concat(F.lit("output-"), F.col("file_name")).alias("report")),
-            "request_id",
-        )
-        # Requests with the same output folder and name write the same report once.
-        per_target = named.dropDuplicates(["output_dir", "report", "line_no"])
-        write_reports(per_target, f"{out_root}/reports", keys=("output_dir",))
+        # Of requests for the same report the latest one writes it.
+        report = F.concat(F.lit("output-"), F.col("file_name")).alias("report")
+        latest = valid.groupBy("output_dir", report).agg(F.max(F.struct("submitted_at", "request_id")).alias("by"))
+        latest = latest.select(F.col("by.request_id").alias("request_id"), "output_dir", "report")
+        write_reports(lines.join(latest, "request_id"), f"{out_root}/reports", keys=("output_dir",))
     except Exception as exc:
-        log_events(spark, log_dir, tagged, "failed", str(exc).splitlines()[0][:500])
+        log_events(spark, log_dir, tagged, "failed", str(exc))
         raise
     log_events(spark, log_dir, tagged, "succeeded")
     return lines.select("request_id", "line_no", "line")

@@ -2,11 +2,14 @@
 
 import glob
 import os
+import re
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from lexiband.plans import jobs, operations, requests, runs
-from lexiband.sources.tables import read_table
+from lexiband.operators.requests import STANDALONE_MASTER
+from lexiband.sources.tables import TABLES, read_table
 from tests.conftest import data_dir
 
 
@@ -77,3 +80,53 @@ def test_refresh_rewrites_only_stale_reports(spark, scratch):
         for p in glob.glob(os.path.join(scratch, "reports", "file_id=*", "report=*"))
     }
     assert written == stale
+
+
+def tables_with(spark, folder, lines, requests=()):
+    """A folder of tables made up for a test: files 1 and 2 with (file_id, line_no, text, minute read) lines."""
+    day = datetime(2026, 1, 1)
+    files = [(i, "s3://b", "in", f"f{i}.txt", "news", None, None, day, None) for i in (1, 2)]
+    reads = [(n, f, no, text, day + timedelta(minutes=at)) for n, (f, no, text, at) in enumerate(lines)]
+    rows = {"text_lines": reads, "corpus_files": files, "profile_requests": list(requests), "run_log": []}
+    for name, content in rows.items():
+        spark.createDataFrame(content, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_requests_for_one_report_leave_the_latest_whole(spark, scratch):
+    text = " ".join(a + b for a in "abcdefgh" for b in "abcdefgh")
+    asked = [
+        (i, datetime(2026, 1, 2, hour), "standalone", "spark://host:7077", "in", "out", "f1.txt", bp, 500, 500)
+        for i, hour, bp in ((1, 5, 500), (2, 9, 3000), (3, 9, 1000), (4, 7, 2000))
+    ]
+    base = tables_with(spark, f"{scratch}/tables", [(1, 1, text, 0)], asked)
+    lines = operations.run_requests(spark, base, f"{scratch}/out").where("request_id = 3").orderBy("line_no").collect()
+    (path,) = glob.glob(f"{scratch}/out/reports/output_dir=out/report=output-f1.txt/part-*")
+    with open(path) as file:
+        assert file.read().splitlines() == [r.line for r in lines]
+
+
+def test_profiles_are_replaced_by_a_second_run(spark, scratch):
+    first = tables_with(spark, f"{scratch}/one", [(1, 1, "old words here", 0), (2, 1, "other words", 0)])
+    second = tables_with(spark, f"{scratch}/two", [(1, 1, "old words here", 0), (1, 1, "new", 5), (2, 1, "other words", 0)])
+    jobs.profile_all_files(spark, first, f"{scratch}/out").collect()
+    got = {r.file_id: r.total_words for r in jobs.profile_all_files(spark, second, f"{scratch}/out").collect()}
+    assert got == {1: 1, 2: 2}
+    words = {r.item for r in spark.read.parquet(f"{scratch}/out/bands").where("kind = 'word'").collect()}
+    assert words <= {"new", "other", "words"}
+    reports = glob.glob(f"{scratch}/out/reports/file_id=1/report=output-f1.txt/part-*")
+    assert len(reports) == 1 and "new" in open(reports[0]).read()
+
+
+def test_parts_of_a_file_are_read_in_the_order_of_their_numbers(spark, scratch):
+    os.makedirs(f"{scratch}/landed/file_id=1")
+    for number in (100000, 99999, 7):
+        with open(f"{scratch}/landed/file_id=1/part-{number:05d}-x.txt", "w") as file:
+            file.write(f"{number}\n")
+    got = jobs.read_landed_files(spark, f"{scratch}/landed").orderBy("pos").collect()
+    assert [r.text for r in got] == ["7", "99999", "100000"]
+
+
+def test_master_url_with_a_line_feed_is_bad():
+    pattern = STANDALONE_MASTER.replace("(?U)", "").replace("\\z", "\\Z")
+    assert re.search(pattern, "spark://host:7077") and not re.search(pattern, "spark://host:7077\n")

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lexiband.operators.ranking import rank_bucketed
+from lexiband.operators.ranking import rank_large
 from lexiband.plans import table_profile
 from tests.conftest import data_dir
 
@@ -37,10 +37,10 @@ WORDS = st.text(alphabet="ab", min_size=1, max_size=18)
     st.dictionaries(st.tuples(st.sampled_from([1, 2]), WORDS), st.integers(min_value=1, max_value=3), min_size=1, max_size=40),
     st.sampled_from([1, 2, 3, 5]),
 )
-def test_bucketed_ranks_match_a_sort(spark, table, cap):
+def test_ranks_match_a_sort(spark, table, ranges):
     rows = [(corpus, word, freq) for (corpus, word), freq in table.items()]
     freq = spark.createDataFrame(rows, "corpus long, word string, frequency long")
-    got = sorted(tuple(r) for r in rank_bucketed(freq, "word", ["corpus"], cap).collect())
+    got = sorted(tuple(r) for r in rank_large(freq, "word", ["corpus"], ranges=ranges).collect())
     exp = []
     for corpus in {c for c, _, _ in rows}:
         items = sorted(((-f, w) for c, w, f in rows if c == corpus))

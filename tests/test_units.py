@@ -13,7 +13,7 @@ from lexiband.functions.thresholds import threshold_columns
 from lexiband.operators.bands import band_rows
 from lexiband.operators.counts import frequencies, totals
 from lexiband.operators.lines import current_lines, first_lines
-from lexiband.operators.ranking import rank_bucketed, rank_small
+from lexiband.operators.ranking import rank_large, rank_small
 from lexiband.operators.tokens import tokens
 from lexiband.plans.file_profile import FileProfile
 from tests.conftest import FILE_SCHEMA, LINE_SCHEMA
@@ -90,7 +90,7 @@ def test_thresholds_match_float_formula_for_custom_widths(spark):
 def test_ties_and_overlapping_bands(spark):
     df = lines_df(spark, ["pear fig pear fig kiwi plum"])
     freq = frequencies(tokens(df, "word"), "word")
-    ranked = rank_bucketed(freq, "word")
+    ranked = rank_large(freq, "word")
     assert [(r.rank, r.word, r.frequency) for r in ranked.orderBy("rank").collect()] == [
         (1, "fig", 2),
         (2, "pear", 2),
@@ -102,7 +102,7 @@ def test_ties_and_overlapping_bands(spark):
     assert got == [(1, "common"), (1, "popular"), (2, "common"), (3, "common"), (3, "rare"), (4, "rare")]
 
 
-def test_bucketed_ranks_equal_plain_window(spark):
+def test_ranks_over_several_ranges_equal_plain_window(spark):
     texts = ["alpha beta gamma alpha beta alpha", "aa ab ac ad ba bb bc zz zz zz", "delta epsilon beta beta"]
     df = spark.createDataFrame(
         [(i, f, 1, t, datetime(2026, 1, 1)) for i, (f, t) in enumerate([(1, x) for x in texts] + [(2, x) for x in texts[:2]])],
@@ -110,8 +110,8 @@ def test_bucketed_ranks_equal_plain_window(spark):
     )
     freq = frequencies(tokens(df, "word", keep=["file_id"]), "word", ["file_id"])
     b = sorted(tuple(r) for r in rank_small(freq, "word", ["file_id"]).collect())
-    for cap in (1, 2, 3, 1 << 20):
-        a = sorted(tuple(r) for r in rank_bucketed(freq, "word", ["file_id"], cap).collect())
+    for ranges in (1, 2, 5, 9):
+        a = sorted(tuple(r) for r in rank_large(freq, "word", ["file_id"], ranges=ranges).collect())
         assert a == b
 
 
@@ -184,32 +184,28 @@ def test_grouped_run_equals_separate_runs(spark):
     texts_b = ["two four four", "five"]
     both = lines_df(spark, texts_a, 1).unionByName(lines_df(spark, texts_b, 2))
     freq = frequencies(tokens(both, "word", keep=["file_id"]), "word", ["file_id"])
-    grouped = {(r.file_id, r.rank, r.word) for r in rank_bucketed(freq, "word", ["file_id"]).collect()}
+    grouped = {(r.file_id, r.rank, r.word) for r in rank_large(freq, "word", ["file_id"]).collect()}
     for fid, texts in ((1, texts_a), (2, texts_b)):
         alone = frequencies(tokens(lines_df(spark, texts, fid), "word"), "word")
-        ranks = {(fid, r.rank, r.word) for r in rank_bucketed(alone, "word").collect()}
+        ranks = {(fid, r.rank, r.word) for r in rank_large(alone, "word").collect()}
         assert ranks == {g for g in grouped if g[0] == fid}
 
 
 def test_results_ignore_partitioning(spark):
     df = lines_df(spark, [f"w{i % 7} x{i % 3} common" for i in range(200)]).withColumn("text", F.regexp_replace("text", "[0-9]", "q"))
-    a = sorted(tuple(r) for r in rank_bucketed(frequencies(tokens(df.repartition(1), "word"), "word"), "word").collect())
-    b = sorted(tuple(r) for r in rank_bucketed(frequencies(tokens(df.repartition(7), "word"), "word"), "word").collect())
+    a = sorted(tuple(r) for r in rank_large(frequencies(tokens(df.repartition(1), "word"), "word"), "word").collect())
+    b = sorted(tuple(r) for r in rank_large(frequencies(tokens(df.repartition(7), "word"), "word"), "word").collect())
     assert a == b
 
 
-def test_bucket_cap_splits_large_buckets(spark):
+def test_ranks_of_words_with_common_prefixes(spark):
     # Made-up words sharing prefixes at every level, all with frequency 1.
     words = ["co", "cob", "coal", "coat", "cobalt", "cobb", "cobble", "cobbler", "cobblestones", "cobblestonesx", "cp", "zz"]
     df = lines_df(spark, [" ".join(words), None, "CO co"])
     freq = frequencies(tokens(df, "word", keep=["file_id"]), "word", ["file_id"])
-    from lexiband.operators.ranking import bucket_prefix_length
-
-    lengths = {r.word: r._len for r in bucket_prefix_length(freq, "word", ["file_id"], max_rows=2).collect()}
-    assert lengths["zz"] == 2 and lengths["cobblestones"] > 6
     expected = sorted(tuple(r) for r in rank_small(freq, "word", ["file_id"]).collect())
-    for cap in (1, 2, 4):
-        assert sorted(tuple(r) for r in rank_bucketed(freq, "word", ["file_id"], cap).collect()) == expected
+    for ranges in (1, 3, 7):
+        assert sorted(tuple(r) for r in rank_large(freq, "word", ["file_id"], ranges=ranges).collect()) == expected
 
 
 def test_report_line_counts_follow_band_sizes(spark):
@@ -241,9 +237,9 @@ def test_ranks_with_two_nullable_corpus_keys(spark):
         return sorted(tuple("" if v is None else v for v in r) for r in df.collect())
 
     expected = norm(rank_small(freq, "word", keys))
-    for cap in (1, 1 << 20):
-        assert norm(rank_bucketed(freq, "word", keys, cap)) == expected
-    assert {(r.collection, r.lang) for r in rank_bucketed(freq, "word", keys).collect()} == {
+    for ranges in (1, 6):
+        assert norm(rank_large(freq, "word", keys, ranges=ranges)) == expected
+    assert {(r.collection, r.lang) for r in rank_large(freq, "word", keys).collect()} == {
         ("news", "en"),
         ("news", None),
         (None, None),

@@ -37,3 +37,12 @@ def test_summary_upkeep_equals_rebuild(spark, scratch):
     halves = [lines.where(F.col("line_id") % 2 == 0), lines.where(F.col("line_id") % 2 == 1)]
     second = maintenance.update_file_summaries(spark, halves + halves[1:], files, os.path.join(scratch, "b"))
     assert rows(second) == rebuilt
+
+
+def test_summary_upkeep_goes_on_over_several_calls(spark, scratch):
+    base = data_dir("sf0.001")
+    lines, files = read_table(spark, base, "text_lines"), read_table(spark, base, "corpus_files")
+    state = os.path.join(scratch, "calls")
+    for k in range(3):
+        kept = maintenance.update_file_summaries(spark, [lines.where(F.col("line_id") % 3 == k)], files, state)
+    assert rows(kept) == rows(maintenance.file_summaries(current_lines(lines), files))
