@@ -8,6 +8,8 @@ join is exact and has these steps:
 2. The smallest hashes of a set are a random sample of it. Of the ``FIRST``
    smallest, linked sets have at least ``FIRST_SHARED`` in common, but for a
    chance below 1e-12. A set that shares fewer with all others is left out.
+   The rest is judged again by its ``SECOND`` smallest, so that a passage
+   that many documents quote doesn't bring them all into the join.
 3. PartEnum: sets are compared within bands of similar size, where similar
    sets differ in at most k shingles. The hashes are split into more than k / 2
    groups of three parts, so in some group at most one part differs, and one
@@ -36,7 +38,8 @@ from lexiband.sources.scratch import materialize, materialize_alone
 
 SHINGLE_WORDS = 5
 FIRST, FIRST_SHARED = 32, 5
-# A larger sample, for sets that may be linked: the chance to miss a link is below 1e-14.
+# Larger samples, for sets that may be linked: the chance to miss a link is below 1e-13.
+SECOND, SECOND_SHARED = 128, 57
 SAMPLE, SHARED = 64, 18
 
 
@@ -62,13 +65,22 @@ def _needed(n: Column, whole: float, shared: int = SHARED) -> Column:
     return F.when(n <= whole, F.ceil(0.75 * n)).otherwise(shared)
 
 
-def _may_be_linked(sets: DataFrame) -> DataFrame:
-    """The ``doc_id`` of the sets (doc_id, n, sample) of which enough sampled shingles occur in another set."""
+def _may_be_linked(sets: DataFrame, size: int, shared: int) -> DataFrame:
+    """The ``doc_id`` of the sets (doc_id, n, sample) of which ``shared`` of ``size`` sampled shingles occur in another set's sample."""
     sampled = sets.select("doc_id", "n", F.explode("sample").alias("item"))
     repeated = materialize(sampled.groupBy("item").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("item"), "repeated")
     found = sampled.join(repeated, "item").groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("shared"))
     # A linked set can be a third larger, and is still sampled whole up to this size.
-    return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * FIRST, FIRST_SHARED)).select("doc_id").distinct()
+    return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * size, shared)).select("doc_id").distinct()
+
+
+def _sets_in_reach(docs: DataFrame) -> DataFrame:
+    """The sets (doc_id, n, items) of those documents that share enough with others to be linked."""
+    texts = docs.select("doc_id", shingles(F.col("text")).alias("items"))
+    sets = texts.groupBy("doc_id").agg(F.min("items").alias("items")).select("doc_id", F.size("items").alias("n"), "items")
+    sets = materialize(sets, "sets")
+    sampled = sets.select("doc_id", "n", F.slice("items", 1, SECOND).alias("sample"))
+    return sets.join(_may_be_linked(sampled, SECOND, SECOND_SHARED), "doc_id", "left_semi")
 
 
 def signatures(sets: DataFrame) -> DataFrame:
@@ -204,10 +216,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     distinct = some.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.any_value("n").alias("n"), F.any_value("sample").alias("sample"))
     distinct = materialize(distinct, "distinct")
 
-    candidates = materialize_alone(lambda: _may_be_linked(distinct.withColumnRenamed("first", "doc_id")), "candidates")
-    texts = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", shingles(F.col("text")).alias("items"))
-    sets = texts.groupBy("doc_id").agg(F.min("items").alias("items")).select("doc_id", F.size("items").alias("n"), "items")
-    sets = materialize(sets, "sets")
+    candidates = materialize_alone(lambda: _may_be_linked(distinct.withColumnRenamed("first", "doc_id"), FIRST, FIRST_SHARED), "candidates")
+    sets = materialize_alone(lambda: _sets_in_reach(docs.join(candidates, "doc_id", "left_semi")), "sets")
     groups = materialize_alone(lambda: connected_components(similar_links(sets)), "groups").toDF("first", "component")
 
     named = distinct.join(groups, "first", "left").select("h1", "h2", F.coalesce("component", "first").alias("component"))
