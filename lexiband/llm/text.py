@@ -14,7 +14,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
-    return F.translate(text, UPPER, UPPER.lower())
+    # Plain ASCII has no other letters to lower, and Spark does that far faster than a translation.
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
 def words(text: Column) -> Column:
