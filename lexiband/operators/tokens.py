@@ -40,11 +40,3 @@ def tokens(
         out = lines.select(*keep, F.posexplode(arr).alias("pos", kind))
         return out.select(*keep, (F.col("pos") + 1).cast("long").alias("pos"), kind)
     return lines.select(*keep, F.explode(arr).alias(kind))
-
-
-def word_tokens(lines: DataFrame, text: str = "text", keep: Sequence[str] = (), with_pos: bool = False) -> DataFrame:
-    return tokens(lines, "word", text, keep, with_pos)
-
-
-def letter_tokens(lines: DataFrame, text: str = "text", keep: Sequence[str] = (), with_pos: bool = False) -> DataFrame:
-    return tokens(lines, "letter", text, keep, with_pos)

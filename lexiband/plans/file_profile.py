@@ -82,10 +82,8 @@ class FileProfile:
         return report_lines(summary, bands, self.by, name)
 
 
-def _profile(spark: SparkSession, base: str, live_only: bool = False, materialized: bool = False) -> FileProfile:
+def _profile(spark: SparkSession, base: str, materialized: bool = False) -> FileProfile:
     files = read_table(spark, base, "corpus_files")
-    if live_only:
-        files = files.where(F.col("deleted_at").isNull())
     return FileProfile(read_table(spark, base, "text_lines"), files, materialized=materialized)
 
 

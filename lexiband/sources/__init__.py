@@ -1,5 +1,5 @@
 """Readers and writers: Parquet tables, text files and reports."""
 
-from lexiband.sources.tables import TABLES, read_table, read_tables
+from lexiband.sources.tables import TABLES, read_table
 
-__all__ = ["TABLES", "read_table", "read_tables"]
+__all__ = ["TABLES", "read_table"]

@@ -40,7 +40,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
         return df
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     return df.select(*cols)
-
-
-def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, base, n) for n in names]
