@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the earliest of lines that are equal but for one word."""
+    """Keep only the earliest of lines that are equal but for a few words."""
     return line_dedup.drop_repeated_lines(docs)
 
 

@@ -1,20 +1,24 @@
-"""Repeated lines across documents, exact or with one word changed.
+"""Repeated lines across documents, exact or with a few words changed.
 
 Lines are compared as sequences of words in lower case. A line goes
 if an earlier one (by document id, then line number) is equal or, for lines of
-at least ``NEAR_WORDS`` words, within an edit distance of one word: a word
-replaced, inserted or left out.
-
-Near lines are found by their deletion neighbourhood. Leaving out each word in
-turn gives all variants within the edit bound; two lines are within it exactly
-if they have the variant of the same place in common, or if a variant of one is
-the other. Variants are hashed keys, and lines with equal keys meet in groupings
-that keep only the earliest, so a popular variant never makes pairs. What is
-found is then verified word by word.
-
-Only lines that share their first or second half with another line can be
-near one, so others get no variants. That keeps the number of keys small
-without missing anything.
+at least ``NEAR_WORDS`` words, within an edit distance of one word in
+``WORDS_PER_EDIT`` of the longer line, and of one word in any case. An edit is a
+word replaced, inserted or left out.
+
+Where one edit is allowed, near lines are found by their deletion neighbourhood.
+Leaving out each word in turn gives all variants within the edit bound; two lines
+are within it exactly if they have the variant of the same place in common, or if
+a variant of one is the other. Variants are hashed keys, and lines with equal keys
+meet in groupings that keep only the earliest, so a popular variant never makes
+pairs. What is found is then verified word by word. Only lines that share their
+first or second half with another line can be near one, so others get no variants.
+
+Longer lines have long runs of words in common between their edits. Of every
+``SPAN`` neighbouring runs of ``GRAM`` words the one with the smallest hash is an
+anchor, so near lines share anchors, wherever the edits are. How many they share
+at least follows from their length, and so it is enough that lines meet on their
+rarest anchors. The word distance of those that meet is then computed.
 """
 
 from __future__ import annotations
@@ -26,7 +30,12 @@ from lexiband.llm.text import SPACE
 from lexiband.sources.scratch import materialize, materialize_alone
 
 MIN_WORDS = 2
-NEAR_WORDS = 10
+NEAR_WORDS = 6
+WORDS_PER_EDIT = 20
+# From this length on more than one edit is allowed; the other line can be two words shorter.
+LONG = 2 * WORDS_PER_EDIT
+# Lines of LONG words with two edits have a run of GRAM + SPAN - 1 = 13 words in common, longer ones a longer run.
+GRAM, SPAN = 4, 10
 
 
 def _document_key(docs: DataFrame) -> Column:
@@ -59,7 +68,33 @@ def _halves(plain: Column, count: Column) -> Column:
 
     shorter, longer = F.floor((count - 1) / 2).cast("int"), F.floor(count / 2).cast("int")
     even = F.when(count % 2 == 0, F.array(*half(shorter), *half(longer))).otherwise(F.array(*half(longer)))
-    return F.when(count >= NEAR_WORDS, even).otherwise(F.array().cast("array<long>"))
+    return F.when((count >= NEAR_WORDS) & (count < LONG), even).otherwise(F.array().cast("array<long>"))
+
+
+def _anchors(plain: Column, count: Column) -> Column:
+    """(hashes, needed): a long line's anchors, and how many of them a near line has at least; null for short lines."""
+
+    def smallest(grams: Column) -> Column:
+        spans = F.sequence(F.lit(0), F.size(grams) - SPAN)
+        hashes = F.array_distinct(F.transform(spans, lambda i: F.least(*[F.get(grams, i + k) for k in range(SPAN)])))
+        # Edits leave 19 words in 20, in one run more than there are edits. A run of n words has (n - GRAM - SPAN + 2) / SPAN anchors or more.
+        left = count * (1 - (GRAM + SPAN - 1) / WORDS_PER_EDIT) - (GRAM + SPAN - 2)
+        # Repeated passages have the same anchors, so that lines with such passages may share only one.
+        needed = F.when(F.size(F.array_distinct(grams)) < F.size(grams), 1).otherwise(F.greatest(F.ceil(left / SPAN), F.lit(1)))
+        return F.struct(hashes.alias("hashes"), needed.cast("int").alias("needed"))
+
+    def grams(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(words) - GRAM), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(GRAM)]))
+
+    # The one-element arrays bind words and grams to names, so they are computed once.
+    found = F.transform(F.transform(F.array(F.split(plain, " ")), grams), smallest)
+    return F.when(count >= LONG - 2, F.get(found, 0))
+
+
+def _word_codes(plain: Column) -> Column:
+    """The line with one character for each word, a hash of 20 bits, so that a distance in characters is one in words."""
+    code = F.transform(F.split(plain, " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
 
 
 def _within_one_word(a: Column, b: Column) -> Column:
@@ -96,16 +131,21 @@ def _variants(lines: DataFrame) -> DataFrame:
     return summed.select("at", F.explode(both).alias("key")).select("key.variant", "key.place", "at")
 
 
-def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(line, origin): distinct lines with an earlier line within one word, and where the earliest such line is."""
+def _read_again(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(at, plain): the lines at the distinct ``places`` (at)."""
+    wanted = places.groupBy("at.doc").agg(F.collect_list("at").alias("wanted"))
+    texts = docs.select(_document_key(docs).alias("doc"), "text").join(wanted, "doc")
+    texts = texts.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
+    # Equal rows are one document.
+    return texts.select("at", _plain(F.get("lines", F.col("at.line_no"))).alias("plain")).dropDuplicates(["at"])
+
+
+def _one_word_apart(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(at, origin): distinct lines of fewer than LONG words with an earlier line within one word, and where the earliest such line is."""
     halves = distinct.select("line", "at", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line.a").alias("a"), F.max("line.a").alias("b")).where("a <> b").select("half")
-    some = halves.join(materialize(shared, "halves"), "half").select("line", "at").distinct()
-    places = some.groupBy("at.doc").agg(F.collect_list(F.struct("line", "at")).alias("wanted"))
-    texts = docs.select(_document_key(docs).alias("doc"), "text").join(places, "doc")
-    texts = texts.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted")).select("lines", "wanted.*")
-    near = texts.select("line", "at", F.split(_plain(F.get("lines", F.col("at.line_no"))), " ").alias("words"))
-    near = materialize(near.dropDuplicates(["at"]), "lines")
+    some = halves.join(materialize(shared, "halves"), "half").select("at").distinct()
+    near = materialize(_read_again(docs, some).select("at", F.split("plain", " ").alias("words")), "lines")
 
     variants = materialize(_variants(near), "variants")
     # One row per variant and place, so a variant has no more rows than a line has words.
@@ -118,7 +158,45 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     first = near.select(F.col("at").alias("origin"), F.col("words").alias("origin_words"))
     verified = found.join(near, "at").join(first, "origin").where(_within_one_word(F.col("words"), F.col("origin_words")))
-    return verified.select("line", "origin")
+    return verified.select("at", "origin")
+
+
+def _on_rare_anchors(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(anchor, at, count): distinct long lines with the rarest anchors that they share with others, as many as near lines need to meet."""
+    long = lines.where("anchors is not null").select(F.col("line.a").alias("a"), "anchors.needed", F.explode("anchors.hashes").alias("anchor"))
+    uses = long.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses"), F.min("a").alias("low"), F.max("a").alias("high"))
+    shared = materialize(uses.where("low <> high").select("anchor", "uses"), "anchors")
+    met = long.join(shared, "anchor").distinct()
+    own = Window.partitionBy("a")
+    met = met.select("*", F.count(F.lit(1)).over(own).alias("all"), F.row_number().over(own.orderBy("uses", "anchor")).alias("rarity"))
+    met = met.where(F.col("rarity") <= F.col("all") - F.col("needed") + 1).select("anchor", "a")
+    return met.join(distinct.select(F.col("line.a").alias("a"), "at", "count"), "a").select("anchor", "at", "count")
+
+
+def _some_words_apart(docs: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(at, origin): distinct long lines with an earlier line within the edit bound, and where the earliest such line is."""
+    members = materialize(_on_rare_anchors(lines, distinct), "members")
+    codes = _read_again(docs, members.select("at").distinct())
+    codes = materialize(codes.select("at", _word_codes(F.col("plain")).alias("code")), "codes")
+
+    def edits(a: str, b: str) -> Column:
+        return F.greatest(F.floor(F.greatest(a, b) / WORDS_PER_EDIT), F.lit(1)).cast("int")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where(F.abs(F.col("count") - F.col("other")) <= edits("count", "other")).select("at", "origin", edits("count", "other").alias("edits")).distinct()
+        both = pairs.join(codes, "at").join(codes.toDF("origin", "origin_code"), "origin")
+        close = F.call_function("levenshtein", F.col("code"), F.col("origin_code"), F.col("edits")) >= 0
+        return both.where(close).groupBy("at").agg(F.min("origin").alias("origin"))
+
+    # Most near lines are near the first line with one of their anchors.
+    firsts = members.groupBy("anchor").agg(F.min(F.struct("at", "count")).alias("first"))
+    later = materialize(members.join(firsts, "anchor").where("first.at < at"), "later")
+    found = materialize(near(later.select("at", "count", F.col("first.at").alias("origin"), F.col("first.count").alias("other"))), "found")
+    # What is left are lines between the first one and the earliest that was found.
+    left = later.join(found, "at", "left").withColumn("until", F.coalesce("origin", "at")).where("first.at < until").drop("origin")
+    others = members.select("anchor", F.col("at").alias("origin"), F.col("count").alias("other"))
+    more = near(left.join(others, "anchor").where("origin > first.at and origin < until"))
+    return found.unionByName(more).groupBy("at").agg(F.min("origin").alias("origin"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -131,12 +209,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = _lines(docs).select(F.struct("doc_id", "doc", "line_no").alias("at"), _plain(F.col("line")).alias("plain"))
     lines = lines.select("at", "plain", _word_count(F.col("plain")).alias("count")).where(F.col("count") >= MIN_WORDS)
     line = F.struct(F.xxhash64("plain").alias("a"), F.xxhash64(F.lit(1), "plain").alias("b"))
-    lines = materialize(lines.select("at", line.alias("line"), _halves(F.col("plain"), F.col("count")).alias("halves")), "lines")
-    distinct = lines.groupBy("line").agg(F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("halves").alias("halves"))
-    distinct = materialize(distinct, "distinct")
-
-    near = materialize_alone(lambda: _near_lines(docs, distinct), "near")
-    decided = distinct.join(near, "line", "left").where("origin is not null or at <> last")
+    keys = [_halves(F.col("plain"), F.col("count")).alias("halves"), _anchors(F.col("plain"), F.col("count")).alias("anchors")]
+    lines = materialize(lines.select("at", line.alias("line"), "count", *keys), "lines")
+    first = [F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("count").alias("count"), F.any_value("halves").alias("halves")]
+    distinct = materialize(lines.groupBy("line").agg(*first), "distinct")
+
+    short = materialize_alone(lambda: _one_word_apart(docs, distinct), "near")
+    long = materialize_alone(lambda: _some_words_apart(docs, lines, distinct), "near")
+    near = short.unionByName(long).groupBy("at").agg(F.min("origin").alias("origin"))
+    decided = distinct.join(near, "at", "left").where("origin is not null or at <> last")
     decided = materialize(decided.select("line", F.coalesce("origin", "at").alias("origin")), "decided")
     return lines.join(decided, "line").where("at <> origin").select("at.*", "origin")
 

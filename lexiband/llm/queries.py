@@ -79,5 +79,5 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every document, its lines that an earlier document or line already has, up to one changed word."""
+    """For every document, its lines that an earlier document or line already has, up to a few changed words."""
     return line_dedup.line_report(read(spark, sf_dir, "documents"))

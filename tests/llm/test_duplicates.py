@@ -102,11 +102,19 @@ def test_connected_components_of_a_chain(spark):
     assert got == {**{i: 0 for i in range(51)}, 100: 100, 101: 100}
 
 
-def within_one_word(a, b):
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    longer, shorter = (a, b) if len(a) > len(b) else (b, a)
-    return len(longer) - len(shorter) == 1 and any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
+def word_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def near_lines(a, b):
+    """Equal but for one word in twenty, or for one word in lines of six words or more."""
+    edits = max(1, max(len(a), len(b)) // 20)
+    return min(len(a), len(b)) >= 6 and abs(len(a) - len(b)) <= edits >= len(set(a) - set(b)) and word_distance(a, b) <= edits
 
 
 def brute_lines(texts):
@@ -116,8 +124,7 @@ def brute_lines(texts):
         for n, line in enumerate(text.split("\n")):
             found = split_words(line.lower())
             if len(found) >= 2:
-                near = len(found) >= 10
-                if any(found == o or near and len(o) >= 10 and within_one_word(found, o) for o in seen):
+                if any(found == o or near_lines(found, o) for o in seen):
                     dropped.add((i, n))
                 seen.append(found)
     return dropped
@@ -132,6 +139,25 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.n_lines for r in report} == {i: len(t.split("\n")) if t is not None else 0 for i, t in texts}
 
 
+def test_long_lines_with_several_words_changed(spark):
+    rng = random.Random(11)
+    texts = []
+    for n in (38, 40, 41, 59, 60, 100, 137, 400):
+        base = [f"w{rng.randrange(3000)}" for _ in range(n)]
+        for edits in (0, n // 20, n // 20 + 1, n // 20):
+            changed = list(base)
+            # Evenly spread, so that the runs between the edits are as short as can be.
+            for k in range(edits):
+                at = (k + 1) * n // (edits + 1)
+                changed[at] = f"x{rng.randrange(10**6)}"
+            texts.append((len(texts), " ".join(changed)))
+    texts += [(len(texts) + i, " ".join(["again and", *["again"] * n, *"and so on"])) for i, n in enumerate((60, 62, 70, 71))]
+    got = {r.doc_id: r.copied_from for r in line_dedup.line_report(documents(spark, texts)).collect()}
+    words = {i: text.split() for i, text in texts}
+    for i in words:
+        assert got[i] == [o for o in range(i) if near_lines(words[i], words[o])][:1]
+
+
 def test_documents_without_repeated_lines(spark):
     first = "first line here\nOne"
     docs = documents(spark, [(1, first), (2, "First  line here\nsomething new\nOne"), (3, "first line here"), (4, ""), (5, None)])
