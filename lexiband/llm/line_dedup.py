@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from lexiband.llm.text import SPACE
 from lexiband.sources.scratch import materialize, materialize_alone
 
-MIN_WORDS = 2
 NEAR_WORDS = 6
 WORDS_PER_EDIT = 20
 # From this length on more than one edit is allowed; the other line can be two words shorter.
@@ -203,11 +202,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no, origin): every line that repeats an earlier one; line numbers start at 0.
 
     ``origin`` (doc_id, doc, line_no) is where the earliest equal or near line
-    stands. Lines of fewer than ``MIN_WORDS`` words never count as repeated.
-    Equal rows of ``docs`` are one document.
+    stands. Every line that isn't blank is compared, lines of one word too: a
+    paragraph without spaces, an address or encoded data is one. Equal rows of
+    ``docs`` are one document.
     """
     lines = _lines(docs).select(F.struct("doc_id", "doc", "line_no").alias("at"), _plain(F.col("line")).alias("plain"))
-    lines = lines.select("at", "plain", _word_count(F.col("plain")).alias("count")).where(F.col("count") >= MIN_WORDS)
+    lines = lines.select("at", "plain", _word_count(F.col("plain")).alias("count")).where("count > 0")
     line = F.struct(F.xxhash64("plain").alias("a"), F.xxhash64(F.lit(1), "plain").alias("b"))
     keys = [_halves(F.col("plain"), F.col("count")).alias("halves"), _anchors(F.col("plain"), F.col("count")).alias("anchors")]
     lines = materialize(lines.select("at", line.alias("line"), "count", *keys), "lines")

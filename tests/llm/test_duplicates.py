@@ -123,7 +123,7 @@ def brute_lines(texts):
     for i, text in sorted((i, t) for i, t in texts if t is not None):
         for n, line in enumerate(text.split("\n")):
             found = split_words(line.lower())
-            if len(found) >= 2:
+            if found:
                 if any(found == o or near_lines(found, o) for o in seen):
                     dropped.add((i, n))
                 seen.append(found)
@@ -162,6 +162,9 @@ def test_documents_without_repeated_lines(spark):
     first = "first line here\nOne"
     docs = documents(spark, [(1, first), (2, "First  line here\nsomething new\nOne"), (3, "first line here"), (4, ""), (5, None)])
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got == {1: first, 2: "something new\nOne", 4: "", 5: None}
+    assert got == {1: first, 2: "something new", 4: "", 5: None}
+    unspaced = documents(spark, [(1, "同じ段落です。\n\nhttps://a.example/b"), (2, "新しい段落。\n\n同じ段落です。"), (3, "https://a.example/b")])
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(unspaced).collect()}
+    assert got == {1: "同じ段落です。\n\nhttps://a.example/b", 2: "新しい段落。\n"}
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
     assert line_dedup.line_report(documents(spark, [])).count() == 0
