@@ -10,7 +10,8 @@ is the threshold at which text beside it counts as part of the article, and
 headings beside it always do.
 
 Elements that never hold article text, by their tag or by what their class,
-id or role says, are left out from the start.
+id or role says, are left out from the start. A class can also speak of what an
+element has beside it, as in "has-sidebar", so one that holds the article stays.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ INLINE = frozenset(
 )
 # What marks a reader's comment that is an article element by itself.
 COMMENT = re.compile(r"(?:^|[\s_-])comments?(?:$|[\s_-])", re.IGNORECASE)
+# A class marks a single paragraph only as a whole: "share" does, "share-price" does not.
+PARAGRAPHS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WHOLE = frozenset(("article", "main"))
 # Start tags that end an open element of the same group.
@@ -57,10 +60,11 @@ CONTAINERS = frozenset("ul ol dl table td th article section main div blockquote
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "first", "last", "density", "total", "skipped")
+    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "first", "last", "density", "total", "skipped", "beside", "comment")
 
     def __init__(self, tag: str, parent: Node | None, first: int, skipped: bool):
         self.tag, self.parent, self.first, self.last, self.skipped = tag, parent, first, first, skipped
+        self.beside = self.comment = False
         self.children: list[Node] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -87,10 +91,15 @@ class PageTree(HTMLParser):
             self._close(closed, CONTAINERS - closed)
         parent = self.node
         skipped = parent.skipped or tag in SKIPPED or tag == "header" and not self._within(WHOLE)
-        if not skipped and attrs:
-            beside = COMMENT if tag in WHOLE else BESIDE
-            skipped = any(v and k in ("class", "id", "role") and beside.search(v) or k == "hidden" for k, v in attrs)
+        skipped = skipped or any(k == "hidden" for k, _ in attrs)
         self.node = Node(tag, parent, len(self.texts), skipped)
+        if not skipped and attrs:
+            names = [v for k, v in attrs if v and k in ("class", "id", "role")]
+            self.node.comment = any(COMMENT.search(v) for v in names)
+            if tag in PARAGRAPHS:
+                self.node.beside = any(BESIDE.fullmatch(name) for v in names for name in v.split())
+            else:
+                self.node.beside = self.node.comment if tag in WHOLE else any(BESIDE.search(v) for v in names)
         parent.children.append(self.node)
         self.nodes.append(self.node)
 
@@ -134,6 +143,37 @@ class PageTree(HTMLParser):
             self.node = self.node.parent
 
 
+def _leave_out_beside(tree: PageTree) -> None:
+    """Skip the elements that are marked as beside the article, except for those that hold it.
+
+    An element holds the article if it has most of the page's text, or the title
+    and more text than stands outside marked elements, or an ``article`` or
+    ``main`` element while none stands outside them.
+    What is marked as comments must have the page's title as well.
+    """
+    held, whole, title = ({n: 0 for n in tree.nodes} for _ in range(3))
+    for node in reversed(tree.nodes):
+        held[node] += node.chars
+        whole[node] |= node.tag in WHOLE and not node.beside and held[node] > 0
+        title[node] |= node.tag == "h1"
+        if node.parent:
+            for counts in (held, whole, title):
+                counts[node.parent] += counts[node]
+    outside = {tree.root}
+    for node in tree.nodes[1:]:
+        if node.parent in outside and not node.beside:
+            outside.add(node)
+    free = any(n.tag in WHOLE and held[n] for n in outside)
+    free_chars = sum(n.chars for n in outside)
+    left_out = set()
+    for node in tree.nodes[1:]:
+        holds = 2 * held[node] > held[tree.root] or title[node] and held[node] > free_chars or whole[node] and not free
+        if node.parent in left_out or node.beside and not (holds and (title[node] or not node.comment)):
+            left_out.add(node)
+            node.skipped, node.chars = True, 0
+            tree.texts[node.first : node.last] = [None] * (node.last - node.first)
+
+
 def _measure(nodes: list[Node]) -> None:
     """Counts, density and sum of the children's densities for every element, children first."""
     for node in reversed(nodes):
@@ -182,6 +222,8 @@ def main_text(html: str | None) -> str:
     tree = PageTree()
     tree.feed(html or "")
     tree.finish()
+    if any(n.beside for n in tree.nodes):
+        _leave_out_beside(tree)
     _measure(tree.nodes)
     if not tree.root.chars:
         return ""

@@ -185,6 +185,18 @@ def test_main_text(wrap):
     assert main_text(PAGE % (wrap % article)) == "A & B First paragraph with a link in it. Second one, after a break. x y"
 
 
+@pytest.mark.parametrize("wrap", [
+    '<div class="content has-sidebar">%s</div>', '<div class="no-sidebar"><article>%s</article></div>',
+    '<div id="page" class="with-comments"><main class="has-comments">%s</main></div>',
+])
+def test_wrappers_named_after_what_is_beside_the_article(wrap):
+    article = '<h1>Title</h1><p>The first paragraph says what happened on the day.</p><p class="share-price">The price rose to 12.</p><p>The last one ends it all.</p>'
+    beside = '<div class="sidebar"><a href=/x>More</a></div><p class="share">Tell your friends</p>'
+    text = "Title The first paragraph says what happened on the day. The price rose to 12. The last one ends it all."
+    assert main_text(f"<body>{wrap % (article + beside)}</body>") == text
+    assert main_text(PAGE % (wrap % article)) == text
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "", 5), (3, "u", "<nav>x</nav>", 5), (4, "u", "a <b", 5)], "page_id long, url string, html string, n_chars int")
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()}
