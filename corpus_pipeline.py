@@ -15,12 +15,8 @@ from lexiband.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null text, or text without a letter."""
-    found = language_id.predict(docs, language_id.fit(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("doc_id").alias("_id")).distinct()
-    # Written first, so its size is known and the texts are only shuffled if it is large.
-    rejected = materialize(rejected, "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+    """Drop documents in which no language can be told: no letter, or no language more probable than the others together."""
+    return language_id.keep_clear(docs, language_id.fit(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

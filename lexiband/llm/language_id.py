@@ -63,6 +63,14 @@ class ByteNetwork:
         scores -= scores.max(1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
+    def language(self, text: bytes) -> tuple[str, float]:
+        """The most probable language of a whole text, and its probability."""
+        windows = cut_windows(text)
+        total = sum(
+            self.log_probabilities(windows[at : at + WINDOWS_AT_ONCE]).sum(0, dtype=np.float64) for at in range(0, len(windows), WINDOWS_AT_ONCE)
+        )
+        return self.languages[int(total.argmax())], float(1 / np.exp((total - total.max()) / len(windows)).sum())
+
 
 def cut_windows(text: bytes) -> np.ndarray:
     """All of the text as rows of ``WINDOW`` bytes, overlapping by what the widest filter needs; zeros at the end."""
@@ -145,6 +153,28 @@ def fit(docs: DataFrame, per_language: int = PER_LANGUAGE) -> ByteNetwork | None
     return train([s for _, s in sample], [lang for lang, _ in sample]) if sample else None
 
 
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
+def keep_clear(docs: DataFrame, net: ByteNetwork | None) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter and a language that is more probable than all others together.
+
+    Each row is judged by itself. If no network could be learned, all rows with letters stay.
+    """
+    lettered = docs.where(_has_letter())
+    if net is None:
+        return lettered
+    shared = docs.sparkSession.sparkContext.broadcast(net)
+
+    def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary())
+            yield batch.filter(pa.array([shared.value.language(t.as_py())[1] > 0.5 for t in texts], pa.bool_()))
+
+    return lettered.mapInArrow(clear, docs.schema)
+
+
 def predict(docs: DataFrame, net: ByteNetwork | None, held_out: Column | None = None) -> DataFrame:
     """One row per document: doc_id, held_out, lang_pred, score.
 
@@ -154,7 +184,7 @@ def predict(docs: DataFrame, net: ByteNetwork | None, held_out: Column | None =
     """
     shared = docs.sparkSession.sparkContext.broadcast(net)
     held_out = F.lit(False) if held_out is None else held_out
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    has_letter = _has_letter()
     texts = docs.select("doc_id", held_out.alias("held_out"), F.when(has_letter, F.col("text").cast("binary")).alias("text"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,14 +193,7 @@ def predict(docs: DataFrame, net: ByteNetwork | None, held_out: Column | None =
             languages, scores = [UNDETERMINED] * batch.num_rows, np.zeros(batch.num_rows)
             for i, text in enumerate(batch.column("text")):
                 if network and text.is_valid:
-                    windows = cut_windows(text.as_py())
-                    total = sum(
-                        network.log_probabilities(windows[at : at + WINDOWS_AT_ONCE]).sum(0, dtype=np.float64)
-                        for at in range(0, len(windows), WINDOWS_AT_ONCE)
-                    )
-                    chance = np.exp((total - total.max()) / len(windows))
-                    languages[i] = network.languages[int(total.argmax())]
-                    scores[i] = 1 / chance.sum()
+                    languages[i], scores[i] = network.language(text.as_py())
             columns = [batch.column("doc_id"), batch.column("held_out"), pa.array(languages, pa.string()), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "held_out", "lang_pred", "score"])
 
