@@ -24,11 +24,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return line_dedup.drop_repeated_lines(docs)
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column _key: the id where it names one row, else a hash of id and text."""
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1 or doc_id is null")
+    repeated = materialize(repeated.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_repeated")), "repeated-ids")
+    keyed = docs.join(repeated, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    key = F.when(F.col("_repeated"), F.xxhash64(docs["doc_id"], docs["text"])).otherwise(docs["doc_id"])
+    return keyed.select(*[docs[c] for c in docs.columns], key.alias("_key"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents keep the one with the smallest id."""
-    groups = jaccard_join.similar_documents(docs)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(materialize(others, "others"), docs["doc_id"] == F.col("_id"), "left_anti")
+    """Of each group of similar documents keep one row, of those with the smallest id; null ids come last."""
+    keyed = _with_keys(docs)
+    groups = jaccard_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = materialize(groups.select(F.col("doc_id").alias("_key"), "component_id"), "groups")
+    several = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("component_id")
+    members = groups.join(several, "component_id").distinct().join(keyed.select("_key", "doc_id").distinct(), "_key")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_key")
+    first = members.groupBy("component_id").agg(F.min(order)["_key"].alias("first"))
+    decided = members.join(first, "component_id").select(F.col("_key").alias("_member"), (F.col("_key") == F.col("first")).alias("_stays"))
+    decided = materialize(decided, "decided")
+    alone = keyed.join(decided, keyed["_key"] == F.col("_member"), "left_anti")
+    # Equal rows have the same key, and one of them stays.
+    stays = keyed.join(decided.where("_stays"), keyed["_key"] == F.col("_member"), "left_semi").dropDuplicates(["_key"])
+    return alone.unionByName(stays).drop("_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,14 @@ def test_clean_documents_keep_their_place(spark):
     lettered = docs.where(r"text rlike '\\p{L}'").count()
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").count()
     assert kept >= 0.99 * lettered
+
+
+def test_one_row_of_each_group_of_similar_documents_stays(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(5, "x", first), (5, "x", first), (7, "x", first + " end"), (None, "x", first), (None, "x", second), (None, "x", second + " end"),
+            (9, "x", third), (9, "x", "quite another text"), (None, "x", "a text of its own")]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    got = sorted((r.doc_id or 0, r.text.removesuffix(" end")) for r in kept.collect())
+    assert kept.columns == docs.columns
+    assert got == sorted([(5, first), (0, second), (9, third), (9, "quite another text"), (0, "a text of its own")])
