@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiband.operators.profile import SUMMARY_COLUMNS
+from lexiband.operators.versions import merge_reads, with_versions
 from lexiband.plans.file_profile import FileProfile
 from lexiband.plans.maintenance import quarantine
-from lexiband.plans.requests import RequestProfiles, validated_requests
+from lexiband.plans.requests import RequestProfiles, validate_profile_requests, validated_requests
 from lexiband.plans.runs import refresh_stale_profiles, restart_stopped_runs
+from lexiband.sources.scratch import new_scratch_dir
 from lexiband.sources.tables import TABLES, read_table
 from lexiband.sources.textfiles import write_reports
+from lexiband.streaming.batches import read_batches
 
 RUN_LOG_SCHEMA = TABLES["run_log"]
 
@@ -112,6 +115,59 @@ def split_quarantine(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     lines = read_table(spark, base, "text_lines")
     bad = quarantine(lines, read_table(spark, base, "corpus_files"))
     bad.write.parquet(f"{out_dir}/quarantine")
-    bad = spark.read.parquet(f"{out_dir}/quarantine")
+    bad = spark.read.schema(bad.schema).parquet(f"{out_dir}/quarantine")
     lines.join(bad.select("line_id"), "line_id", "left_anti").write.parquet(f"{out_dir}/clean")
     return bad
+
+
+def upsert_lines(reads: DataFrame, table_dir: str) -> DataFrame:
+    """Merge raw reads into the current-lines table in ``table_dir`` and return it.
+
+    Every merge writes the table as a new ``version=<n>``; the latest one counts.
+    """
+    spark = reads.sparkSession
+    schema = merge_reads(None, reads).schema.add("version", "integer")
+    stored = read_batches(spark, table_dir, schema)
+    last = stored.agg(F.max("version")).first()[0]
+    merged = merge_reads(None if last is None else stored.where(F.col("version") == last), reads)
+    version = 0 if last is None else last + 1
+    merged.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(table_dir)
+    return with_versions(read_batches(spark, table_dir, schema).where(F.col("version") == version))
+
+
+# The jobs over the tables in ``base``. Without an output folder each writes to a new one.
+
+
+def run_all_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run every request; returns the report lines per request."""
+    return run_requests(spark, base, out_dir or new_scratch_dir(spark, "requests"))
+
+
+def quarantine_requests(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the invalid requests with their reason to ``quarantine/``; returns the verdict on every request."""
+    out_dir = out_dir or new_scratch_dir(spark, "requests")
+    checked = validate_profile_requests(spark, base)
+    checked.where(~F.col("valid")).select("request_id", "file_id", "reason").write.parquet(f"{out_dir}/quarantine")
+    return checked
+
+
+def merge_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all line reads into the current-lines table ``lines/``; returns the table."""
+    return upsert_lines(read_table(spark, base, "text_lines"), f"{out_dir or new_scratch_dir(spark, 'lines')}/lines")
+
+
+def resubmit_stopped(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run the stopped requests again; returns which they were, with the attempt that was run."""
+    rerun_stopped(spark, base, out_dir or new_scratch_dir(spark, "requests"))
+    return restart_stopped_runs(spark, base)
+
+
+def refresh_stale(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the reports of stale files anew; returns which files were stale."""
+    refresh_reports(spark, base, out_dir or new_scratch_dir(spark, "profiles"))
+    return refresh_stale_profiles(spark, base)
+
+
+def quarantine_lines(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write bad line reads apart from the clean ones; returns the bad ones."""
+    return split_quarantine(spark, base, out_dir or new_scratch_dir(spark, "lines"))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from lexiband.plans import jobs, operations, requests, runs
+from lexiband.plans import jobs, maintenance, operations, requests, runs
 from lexiband.operators.requests import STANDALONE_MASTER
 from lexiband.sources.tables import TABLES, read_table
 from tests.conftest import data_dir
@@ -130,3 +130,21 @@ def test_parts_of_a_file_are_read_in_the_order_of_their_numbers(spark, scratch):
 def test_master_url_with_a_line_feed_is_bad():
     pattern = STANDALONE_MASTER.replace("(?U)", "").replace("\\z", "\\Z")
     assert re.search(pattern, "spark://host:7077") and not re.search(pattern, "spark://host:7077\n")
+
+
+def test_jobs_write_their_results_and_return_the_listed_rows(spark, scratch):
+    base = data_dir("sf0.001")
+    cases = [
+        (operations.run_all_requests, requests.run_profile_requests, ["quarantine", "reports", "run_log"]),
+        (operations.quarantine_requests, requests.validate_profile_requests, ["quarantine"]),
+        (operations.merge_lines, maintenance.merge_line_versions, ["lines"]),
+        (operations.resubmit_stopped, runs.restart_stopped_runs, ["reports", "run_log"]),
+        (operations.refresh_stale, runs.refresh_stale_profiles, ["reports"]),
+        (operations.quarantine_lines, maintenance.quarantine_bad_lines, ["clean", "quarantine"]),
+    ]
+    for job, listed, written in cases:
+        got, expected = job(spark, base, f"{scratch}/{job.__name__}"), listed(spark, base)
+        assert got.columns == expected.columns and sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+        assert set(written) <= set(os.listdir(f"{scratch}/{job.__name__}"))
+    again = operations.merge_lines(spark, base, f"{scratch}/merge_lines")
+    assert sorted(map(str, again.collect())) == sorted(map(str, maintenance.merge_line_versions(spark, base).collect()))
