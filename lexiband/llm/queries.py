@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiband.llm import exact_dedup, jaccard_join, language_id, line_dedup, main_text, mixing, neighbours, packing, sharding
+from lexiband.llm import exact_dedup, jaccard_join, language_id, line_dedup, main_text, mixing, neighbours, packing, quality, ranked_search, sharding
 
 MAX_TOKENS = 1024
 MIX_WEIGHTS = (5, 2, 1)
@@ -81,3 +81,15 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, its lines that an earlier document or line already has, up to a few changed words."""
     return line_dedup.line_report(read(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labelled ones; the rest is marked held out."""
+    docs, labels = read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return quality.score(docs, quality.fit(docs.where(~held_out), labels.where(~held_out)), held_out)
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
