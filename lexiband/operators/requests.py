@@ -35,6 +35,17 @@ def widths(prefix: str = "") -> list[F.Column]:
     ]
 
 
+def report_path() -> F.Column:
+    """Where a request's report goes: its output folder, under the storage root for EMR jobs, and ``output-<file_name>``."""
+
+    def part(name: str) -> F.Column:
+        ends = (F.col(name) == "") | F.col(name).endswith("/")
+        return F.when(ends, F.col(name)).otherwise(F.concat(name, F.lit("/")))
+
+    root = F.when(F.col("mode") == "emr", part("master")).otherwise("")
+    return F.concat(root, part("output_dir"), F.lit("output-"), "file_name")
+
+
 def resolve_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     """requests plus ``file_id`` of the live file each one names (or null).
 

@@ -23,7 +23,7 @@ def test_run_requests_writes_reports_and_logs(spark, scratch):
     assert counts == {"started": valid, "succeeded": valid}
     invalid = spark.read.parquet(os.path.join(scratch, "quarantine"))
     assert invalid.count() == requests.validate_profile_requests(spark, base).where("not valid").count()
-    reports = glob.glob(os.path.join(scratch, "reports", "output_dir=*", "report=output-*", "part-*"))
+    reports = glob.glob(os.path.join(scratch, "reports", "path=*", "part-*"))
     assert reports
     with open(reports[0]) as fh:
         text = fh.read().splitlines()
@@ -36,8 +36,10 @@ def test_rerun_only_touches_stopped_requests(spark, scratch):
     operations.rerun_stopped(spark, base, scratch)
     log = spark.read.parquet(os.path.join(scratch, "run_log"))
     started = {r.request_id for r in log.where("status = 'started'").collect()}
+    assert started == todo
     valid = {r.request_id for r in requests.validate_profile_requests(spark, base).where("valid").collect()}
-    assert started == todo & valid
+    failed = {r.request_id: r.message for r in log.where("status = 'failed'").collect()}
+    assert failed.keys() == todo - valid and all(m.startswith("invalid request: ") for m in failed.values())
 
 
 def test_quarantine_split_is_complete(spark, scratch):
@@ -101,11 +103,28 @@ def test_requests_for_one_report_leave_the_latest_whole(spark, scratch):
     ]
     base = tables_with(spark, f"{scratch}/tables", [(1, 1, text, 0)], asked)
     lines = operations.run_requests(spark, base, f"{scratch}/out").where("request_id = 3").orderBy("line_no").collect()
-    (path,) = glob.glob(f"{scratch}/out/reports/output_dir=out/report=output-f1.txt/part-*")
+    (path,) = glob.glob(f"{scratch}/out/reports/path=out%2Foutput-f1.txt/part-*")
     with open(path) as file:
         assert file.read().splitlines() == [r.line for r in lines]
 
 
+def test_published_paths(spark, scratch):
+    day = datetime(2026, 1, 2)
+    asked = [
+        (i, day + timedelta(hours=i), mode, master, "in", out, "f1.txt", 500, 500, 500)
+        for i, (mode, master, out) in enumerate([
+            ("standalone", "spark://host:7077", "out"), ("emr", "s3://b", "out"), ("emr", "s3://b", "out/"), ("standalone", "nowhere", "out"),
+            ("standalone", "spark://host:7077", ""),
+        ])
+    ]
+    base = tables_with(spark, f"{scratch}/tables", [(1, 1, "some words", 0)], asked)
+    lines = operations.publish_reports(spark, base, f"{scratch}/out")
+    assert {(r.path, r.request_id) for r in lines.collect()} == {("out/output-f1.txt", 0), ("s3://b/out/output-f1.txt", 2), ("output-f1.txt", 4)}
+    assert len(glob.glob(f"{scratch}/out/reports/path=*/part-*")) == 3
+    log = spark.read.parquet(f"{scratch}/out/run_log").groupBy("status").count().collect()
+    assert {tuple(r) for r in log} == {("started", 3), ("succeeded", 3)}
+
+
 def test_profiles_are_replaced_by_a_second_run(spark, scratch):
     first = tables_with(spark, f"{scratch}/one", [(1, 1, "old words here", 0), (2, 1, "other words", 0)])
     second = tables_with(spark, f"{scratch}/two", [(1, 1, "old words here", 0), (1, 1, "new", 5), (2, 1, "other words", 0)])
