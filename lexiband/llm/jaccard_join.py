@@ -29,6 +29,11 @@ join is exact and has these steps:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +46,9 @@ FIRST, FIRST_SHARED = 32, 5
 # Larger samples, for sets that may be linked: the chance to miss a link is below 1e-13.
 SECOND, SECOND_SHARED = 128, 57
 SAMPLE, SHARED = 64, 18
+# Of large sets so many groups sign. Linked sets agree in each with a chance above 0.55, so the chance to miss a link is below 1e-13.
+GROUPS = 40
+SETS_AT_ONCE = 1000
 
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -66,138 +74,179 @@ def _needed(n: Column, whole: float, shared: int = SHARED) -> Column:
 
 
 def _may_be_linked(sets: DataFrame, size: int, shared: int) -> DataFrame:
-    """The ``doc_id`` of the sets (doc_id, n, sample) of which ``shared`` of ``size`` sampled shingles occur in another set's sample."""
+    """(doc_id, weight) of the sets (doc_id, n, sample) of which ``shared`` of ``size`` sampled shingles occur in another set's sample.
+
+    ``weight`` counts in how many sets they occur. It is highest for the middle one of a group of similar sets.
+    """
     sampled = sets.select("doc_id", "n", F.explode("sample").alias("item"))
-    repeated = materialize(sampled.groupBy("item").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("item"), "repeated")
-    found = sampled.join(repeated, "item").groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("shared"))
+    repeated = materialize(sampled.groupBy("item").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "repeated")
+    found = sampled.join(repeated, "item").groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("shared"), F.sum("sets").alias("weight"))
     # A linked set can be a third larger, and is still sampled whole up to this size.
-    return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * size, shared)).select("doc_id").distinct()
+    return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * size, shared)).groupBy("doc_id").agg(F.max("weight").alias("weight"))
 
 
 def _sets_in_reach(docs: DataFrame) -> DataFrame:
-    """The sets (doc_id, n, items) of those documents that share enough with others to be linked."""
+    """The sets (doc_id, n, items, weight) of those documents that share enough with others to be linked."""
     texts = docs.select("doc_id", shingles(F.col("text")).alias("items"))
     sets = texts.groupBy("doc_id").agg(F.min("items").alias("items")).select("doc_id", F.size("items").alias("n"), "items")
     sets = materialize(sets, "sets")
     sampled = sets.select("doc_id", "n", F.slice("items", 1, SECOND).alias("sample"))
-    return sets.join(_may_be_linked(sampled, SECOND, SECOND_SHARED), "doc_id", "left_semi")
+    return sets.join(_may_be_linked(sampled, SECOND, SECOND_SHARED), "doc_id")
 
 
-def signatures(sets: DataFrame) -> DataFrame:
-    """PartEnum signatures of sets (doc_id, n, items): distinct rows (doc_id, signature)."""
+def _mixed(*values: np.ndarray | int) -> np.ndarray:
+    """A 64-bit hash of whole numbers, one for each place of the arrays."""
+    mixed = np.uint64(0)
+    for value in values:
+        mixed = (mixed ^ np.asarray(value, np.int64).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = mixed ^ (mixed >> np.uint64(29))
+    return mixed.view(np.int64)
+
+
+def set_signatures(sizes: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of sets, given their sizes and all their items in turn: (set, signature)."""
     # Linked sets' sizes differ by a factor of 4/3 at most, so they fall into the same band or neighbouring ones.
     # Each set therefore signs for its own band and for the next, whose largest size bounds the differences.
-    own = F.floor(F.log(4 / 3, F.col("n").cast("double")) + 1e-9).cast("int")
-    largest = F.ceil(F.pow(F.lit(4 / 3), F.col("band") + 1) + 1e-6)
-    halves = F.floor(2 * largest / 7 / 2)
-    # More groups than needed, as the same empty subset in two sets would say nothing.
-    groups = halves + 2 + F.floor(halves / 10)
-    banded = sets.select("doc_id", "items", F.explode(F.array(own, own + 1)).alias("band")).withColumn("parts", 3 * groups)
-    items = banded.select("doc_id", "band", "parts", F.explode("items").alias("item")).withColumn("part", F.pmod("item", "parts"))
-    items = items.select("doc_id", "band", F.floor(F.col("part") / 3).cast("int").alias("group"), (F.col("part") % 3).alias("part"), "item")
-    parts = [F.bit_xor(F.when(F.col("part") == k, F.col("item"))).alias(f"p{k}") for k in range(3)]
-    grouped = items.groupBy("doc_id", "band", "group").agg(*parts)
-
-    def subset(a: str, b: str, left_out: int) -> Column:
-        empty = F.col(a).isNull() & F.col(b).isNull()
-        return F.when(~empty, F.xxhash64("band", "group", F.lit(left_out), a, b))
-
-    subsets = F.array(subset("p1", "p2", 0), subset("p0", "p2", 1), subset("p0", "p1", 2))
-    named = materialize(grouped.select("doc_id", "band", "group", subsets.alias("subsets")), "subsets")
-    full = named.select("doc_id", F.explode(F.array_compact("subsets")).alias("signature"))
-
-    # A set with so many empty subsets that a similar one may share nothing else signs with them, too.
-    whole = F.forall("subsets", lambda s: s.isNotNull())
-    known = named.groupBy("doc_id", "band").agg(
-        F.sum(whole.cast("int")).alias("whole"), F.collect_list(F.when(whole, F.col("group"))).alias("present")
-    )
-    missing = F.array_except(F.sequence(F.lit(0), groups.cast("int") - 1), "present")
-    sparse = known.where(F.col("whole") <= halves).select("doc_id", "band", F.explode(missing).alias("group"))
-    weak = sparse.join(named, ["doc_id", "band", "group"], "left")
-    empties = weak.select("doc_id", "band", "group", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("left_out"), "subsets")
-    empties = empties.where(F.coalesce(F.get("subsets", F.col("left_out")).isNull(), F.lit(True)))
-    return full.unionByName(empties.select("doc_id", F.xxhash64("band", "group", "left_out", F.lit("empty")).alias("signature")))
+    own = np.floor(np.log(np.maximum(sizes, 1)) / np.log(4 / 3) + 1e-9).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    found = []
+    for band in (own, own + 1):
+        largest = np.ceil((4 / 3) ** (band + 1) + 1e-6)
+        halves = (2 * largest / 7 // 2).astype(np.int64)
+        # More groups than needed, as the same empty subset in two sets would say nothing.
+        groups = halves + 2 + halves // 10
+        signing = np.minimum(groups, GROUPS)
+        part = items % (3 * groups)[owner]
+        used = part < (3 * signing)[owner]
+        first = np.cumsum(signing) - signing
+        cell = 3 * first[owner[used]] + part[used]
+        total = int(signing.sum())
+        content, count = np.zeros(3 * total, np.int64), np.bincount(cell, minlength=3 * total).reshape(-1, 3)
+        np.bitwise_xor.at(content, cell, items[used])
+        content = content.reshape(-1, 3)
+        of = np.repeat(np.arange(len(sizes)), signing)
+        group = np.arange(total) - first[of]
+        pairs = [(1, 2), (0, 2), (0, 1)]
+        full = np.stack([count[:, a] + count[:, b] > 0 for a, b in pairs], 1)
+        # A set with so many empty subsets that a similar one may share nothing else signs with them, too.
+        whole = np.bincount(of[full.all(1)], minlength=len(sizes))
+        sparse = (whole <= halves)[of]
+        for left_out, (a, b) in enumerate(pairs):
+            kept = full[:, left_out] | sparse
+            of_kept, group_kept = of[kept], group[kept]
+            found.append((of_kept, _mixed(band[of_kept], group_kept, left_out, content[kept, a], content[kept, b])))
+    return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
 
 
-def _with_pivots(signed: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every set with the pivots of its buckets: (pivot, doc_id, n, pivot_n, sample, near).
+def signatures(sets: DataFrame) -> DataFrame:
+    """(doc_id, weight, signature) of sets (doc_id, weight, items): similar sets have a signature in common."""
 
-    ``near`` sets share enough of their sample with the pivot to be linked with it.
-    """
-    sizes = materialize(signed.groupBy("signature").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets")
-    members = materialize(signed.join(sizes, "signature"), "members")
-    weight = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SETS_AT_ONCE):
+                part = batch.slice(at, SETS_AT_ONCE)
+                items = part.column("items")
+                of, signature = set_signatures(pc.list_value_length(items).to_numpy().astype(np.int64), items.flatten().to_numpy())
+                ids = [part.column(c).take(pa.array(of)) for c in ("doc_id", "weight")]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(signature)], ["doc_id", "weight", "signature"])
+
+    id_type = sets.schema["doc_id"].dataType.simpleString()
+    return sets.select("doc_id", "weight", "items").mapInArrow(sign, f"doc_id {id_type}, weight long, signature long")
+
+
+def _with_pivots(sets: DataFrame) -> DataFrame:
+    """Every set with the pivots of its buckets, (pivot, doc_id, alike); ``alike`` tells how many of the sampled items they share."""
+    signed = materialize(signatures(sets), "signatures")
     first = F.max(F.struct("weight", (-F.col("doc_id")).alias("_order"), F.col("doc_id").alias("pivot")))["pivot"]
-    pivots = materialize(members.join(weight, "doc_id").groupBy("signature").agg(first.alias("pivot")), "pivots")
-    pairs = members.join(pivots, "signature").where("doc_id <> pivot").select("pivot", "doc_id").distinct()
+    pivots = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("size"), first.alias("pivot")).where("size > 1")
+    met = signed.join(pivots, "signature").where("doc_id <> pivot")
+    pairs = met.select("pivot", "doc_id").distinct()
     samples = sets.select("doc_id", "n", F.slice("items", 1, SAMPLE).alias("sample"))
-    met = pairs.join(samples, "doc_id").join(samples.toDF("pivot", "pivot_n", "pivot_sample"), "pivot")
-    near = F.size(F.array_intersect("sample", "pivot_sample")) >= _needed(F.greatest("n", "pivot_n"), SAMPLE)
-    return met.select("pivot", "doc_id", "n", "pivot_n", F.slice("sample", 1, FIRST).alias("sample"), near.alias("near"))
+    both = pairs.join(samples, "doc_id").join(samples.toDF("pivot", "pivot_n", "pivot_sample"), "pivot")
+    shared = F.size(F.array_intersect("sample", "pivot_sample"))
+    # Of small sets the samples are whole and the measure is the same.
+    alike = F.when(F.greatest("n", "pivot_n") <= SAMPLE, shared * SAMPLE / F.greatest("n", "pivot_n")).otherwise(shared)
+    return both.select("pivot", "doc_id", alike.alias("alike"))
 
 
-def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
-    """The near sets with their pivots: (pivot, doc_id, n, extra, shared, close); ``extra`` are shingles that the pivot lacks."""
-    pairs = met.where("near").select("pivot", "doc_id", "n", "pivot_n")
-    both = pairs.join(sets.select("doc_id", "items"), "doc_id").join(sets.select(F.col("doc_id").alias("pivot"), F.col("items").alias("others")), "pivot")
-    both = both.select("pivot", "doc_id", "n", "pivot_n", F.array_except("items", "others").alias("extra"))
-    both = both.withColumn("shared", F.col("n") - F.size("extra"))
-    return materialize(both.withColumn("close", linked(F.col("shared"), F.col("n"), F.col("pivot_n"))).drop("pivot_n"), "compared")
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their sizes, a_n and b_n, and the number of items that they share."""
+    both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("items").alias("_a")), "a")
+    both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("b_n"), F.col("items").alias("_b")), "b")
+    return both.withColumn("shared", F.size(F.array_intersect("_a", "_b"))).drop("_a", "_b")
 
 
 def _meeting(items: DataFrame, needed: Column) -> DataFrame:
-    """Pairs (a, b) of different components under the same pivot, one of them ``apart``, that may have ``needed`` items in common.
+    """Pairs (a, b) of different components at the same hub that may have ``needed`` items in common.
 
-    ``items`` has (pivot, item, doc_id, n, shared, component, apart), and
-    ``needed`` follows from n and shared. Items of one component only don't
-    count. Of m items that do, two sets with r in common share one of their
-    m - r + 1 rarest, so only those make pairs.
+    ``items`` has (hub, item, doc_id, n, shared, component), and ``needed`` follows
+    from n and shared. Items of one component only don't count. Of m items that do,
+    two sets with r in common share one of their m - r + 1 rarest, so only those
+    make pairs.
     """
-    mixed = items.groupBy("pivot", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
-    items = items.join(mixed.where("low <> high").select("pivot", "item", "sets"), ["pivot", "item"])
-    own = Window.partitionBy("pivot", "doc_id")
+    mixed = items.groupBy("hub", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
+    items = items.join(mixed.where("low <> high").select("hub", "item", "sets"), ["hub", "item"])
+    own = Window.partitionBy("hub", "doc_id")
     items = items.select("*", F.count(F.lit(1)).over(own).alias("more"), F.row_number().over(own.orderBy("sets", "item")).alias("rarity"))
-    items = materialize(items.where(F.col("rarity") <= F.col("more") - needed + 1), "items")
-    a = items.where("apart").select("pivot", "item", F.col("doc_id").alias("a"), F.col("component").alias("a_component"))
-    b = items.select("pivot", "item", F.col("doc_id").alias("b"), F.col("component").alias("b_component"), "apart")
-    # Of two sets that are both apart, one order is enough.
-    met = a.join(b, ["pivot", "item"]).where("a_component <> b_component and (not apart or a < b)")
+    items = materialize(items.where(F.col("rarity") <= F.col("more") - needed + 1).select("hub", "item", "doc_id", "n", "component"), "items")
+    a, b = items.toDF("hub", "item", "a", "a_n", "a_component"), items.toDF("hub", "item", "b", "b_n", "b_component")
+    met = a.join(b, ["hub", "item"]).where("a < b and a_component <> b_component and 4 * a_n >= 3 * b_n and 4 * b_n >= 3 * a_n")
     return met.select("a", "b").distinct()
 
 
-def _beside_pivots(met: DataFrame, compared: DataFrame, links: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of different components that may be linked although not both are linked with their pivot."""
-    groups = materialize_alone(lambda: connected_components(links), "groups").toDF("doc_id", "component")
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        return rows.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-
-    far = grouped(met).select("pivot", F.explode("sample").alias("item"), "doc_id", "n", F.lit(0).alias("shared"), "component", (~F.col("near")).alias("apart"))
-    far = _meeting(far, _needed(F.col("n"), 0.75 * FIRST, FIRST_SHARED))
+def _beside_hubs(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that may be linked, though neither was the pivot where they met.
 
-    compared = grouped(compared)
-    near = compared.select("pivot", F.explode("extra").alias("item"), "doc_id", "n", "shared", "component", (~F.col("close")).alias("apart"))
-    near = _meeting(near, F.greatest(F.ceil(0.75 * F.col("n")) - F.col("shared"), F.lit(1)))
-
-    # What two sets have in common may also come from the pivot alone, if both have room for it.
+    Every component has a hub, its set with the highest weight. What two sets have
+    in common is in the hub or beside it, and no more can be in the hub than each
+    has in common with it. So passages that many sets share don't make pairs.
+    """
+    weights = groups.join(sets.select("doc_id", "weight"), "doc_id")
+    hubs = weights.groupBy("component").agg(F.max(F.struct("weight", "doc_id"))["doc_id"].alias("hub"))
+    hubs = groups.join(hubs, "component").select(F.col("doc_id").alias("pivot"), "hub")
+    rows = met.join(hubs, "pivot", "left").groupBy("doc_id", F.coalesce("hub", "pivot").alias("hub")).agg(F.max(F.col("alike") >= SHARED).alias("near"))
+    rows = rows.where("doc_id <> hub").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = materialize(rows, "beside-hubs")
+
+    def beside(rows: DataFrame, items: Column) -> DataFrame:
+        """(hub, doc_id, n, component, extra, shared): which of a set's ``items`` the hub lacks, and how many it has."""
+        mixed = rows.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("hub")
+        own = sets.select("doc_id", "n", items.alias("own"))
+        both = rows.join(mixed, "hub").join(own, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("others")), "hub")
+        both = both.select("hub", "doc_id", "n", "component", F.array_except("own", "others").alias("extra"), F.size("own").alias("size"))
+        return materialize(both.withColumn("shared", F.col("size") - F.size("extra")).drop("size"), "extras")
+
+    def meeting(both: DataFrame, needed: Column) -> DataFrame:
+        items = both.select("hub", F.explode("extra").alias("item"), "doc_id", "n", "shared", "component")
+        return _meeting(items, F.greatest(needed - F.col("shared"), F.lit(1)))
+
+    near = beside(rows.where("near"), F.col("items"))
+    pairs = meeting(near, F.ceil(0.75 * F.col("n")))
+    # If all that they have in common is in the hub, one of the two is small enough for what the other has of it.
     room, least = F.floor(7 * F.col("shared") / 3 - F.col("n")).cast("int"), F.ceil(0.75 * F.col("n")).cast("int")
-    small = compared.where(~F.col("close") & (least <= room)).select(
-        "pivot", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.explode(F.sequence(least, room)).alias("n")
+    small = near.where(least <= F.least(room, F.col("n"))).select(
+        "hub", F.col("doc_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.explode(F.sequence(least, F.least(room, F.col("n")))).alias("n")
     )
-    inside = small.join(compared.select("pivot", "n", "shared", "component", F.col("doc_id").alias("b")), ["pivot", "n"])
+    inside = small.join(near.select("hub", "n", "shared", "component", F.col("doc_id").alias("b")), ["hub", "n"])
     inside = inside.where((F.col("a_component") != F.col("component")) & linked(F.col("shared"), F.col("a_n"), F.col("n")))
-    pairs = [p.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")) for p in (far, near, inside)]
-    return pairs[0].unionByName(pairs[1]).unionByName(pairs[2]).distinct()
+    # Sets that are far from the hub have most of what they share beside it, so samples are enough.
+    sampled = meeting(beside(rows, F.slice("items", 1, SECOND)), _needed(F.col("n"), 0.75 * SECOND, SECOND_SHARED))
+    hub_pairs = near.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    return pairs.unionByName(inside.select("a", "b")).unionByName(hub_pairs).unionByName(sampled)
 
 
 def similar_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between sets (doc_id, n, items) that connect all sets with a similarity of at least 3/4."""
-    met = materialize_alone(lambda: _with_pivots(signatures(sets), sets), "met")
-    compared = _compared(met, sets)
-    links = compared.where("close").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    more = _beside_pivots(met, compared, links).join(sets.toDF("a", "a_n", "a_items"), "a").join(sets.toDF("b", "b_n", "b_items"), "b")
-    both = F.size(F.array_intersect("a_items", "b_items"))
-    return links.unionByName(more.where(linked(both, F.col("a_n"), F.col("b_n"))).select("a", "b"))
+    """Links (a, b) between sets (doc_id, n, items, weight) that connect all sets with a similarity of at least 3/4."""
+    met = materialize_alone(lambda: _with_pivots(sets), "met")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _compared(pairs, sets).where(linked(F.col("shared"), F.col("a_n"), F.col("b_n"))).select("a", "b")
+
+    near = materialize(links(met.where(F.col("alike") >= SHARED).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))), "links")
+    groups = materialize_alone(lambda: connected_components(near), "groups").toDF("doc_id", "component")
+    more = _beside_hubs(met, sets, groups)
+    more = materialize(more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    return near.unionByName(links(more))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
