@@ -7,7 +7,8 @@ are summed, and the subtree with the largest sum is the core of the article.
 If it stands in an ``article`` or ``main`` element, all of that element is the
 article. Otherwise the lowest density on the way from the core up to the body
 is the threshold at which text beside it counts as part of the article, and
-headings beside it always do.
+headings and paragraphs without links beside it always do. Of subtrees with equal
+sums the first in the page is taken.
 
 Elements that never hold article text, by their tag or by what their class,
 id or role says, are left out from the start. A class can also speak of what an
@@ -28,9 +29,11 @@ from pyspark.sql import DataFrame
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
 SKIPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea option iframe object svg math canvas "
+    "script style noscript template head title nav footer aside button select textarea option iframe object svg math canvas "
     "audio video dialog menu datalist".split()
 )
+# What can stand in a head; anything else ends it, even without an end tag.
+IN_HEAD = frozenset("html head title meta link base script style noscript template".split())
 # Words in a class, id or role that mark what stands beside an article.
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
@@ -78,8 +81,16 @@ class PageTree(HTMLParser):
         self.root = self.node = Node("body", None, 0, False)
         self.texts: list[str | None] = []
         self.nodes = [self.root]
+        self.in_head = False
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if IE]>`` are comments in HTML, whatever they say."""
+        return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.in_head and tag not in IN_HEAD:
+            self._close({"head"}, frozenset())
+        self.in_head = tag == "head" or self.in_head and tag in IN_HEAD
         if tag in ("html", "body") or tag in INLINE:
             return
         if tag != "a":
@@ -100,6 +111,8 @@ class PageTree(HTMLParser):
                 self.node.beside = any(BESIDE.fullmatch(name) for v in names for name in v.split())
             else:
                 self.node.beside = self.node.comment if tag in WHOLE else any(BESIDE.search(v) for v in names)
+        # A form stands beside the article, unless it is wrapped around the page.
+        self.node.beside = self.node.beside or tag == "form"
         parent.children.append(self.node)
         self.nodes.append(self.node)
 
@@ -196,7 +209,14 @@ def _measure(nodes: list[Node]) -> None:
         node.total = sum(c.density for c in node.children) or node.density
 
 
-def _article(nodes: list[Node]) -> list[tuple[int, int]]:
+def _is_prose(node: Node, texts: list[str | None]) -> bool:
+    """Whether an element is made of paragraphs without links and ends with a sentence, however short."""
+    if node.link_chars or not (node.tag == "p" or node.children and all(c.tag == "p" for c in node.children)):
+        return False
+    return "".join(t for t in texts[node.first : node.last] if t).rstrip().endswith((".", "!", "?", "…", "”", '"', "。"))
+
+
+def _article(nodes: list[Node], texts: list[str | None]) -> list[tuple[int, int]]:
     """Spans of ``texts`` that make up the article, in page order."""
     core = max((n for n in nodes if n.chars and not n.skipped), key=lambda n: n.total)
     path = [core, *_above(core)]
@@ -205,7 +225,7 @@ def _article(nodes: list[Node]) -> list[tuple[int, int]]:
         return [(named[-1].first, named[-1].last)]
     threshold = min(n.density for n in path)
     beside = (c for n in path[1:] for c in n.children if c not in path and c.chars and not c.skipped)
-    spans = [(c.first, c.last) for c in beside if c.density >= threshold or c.tag in HEADINGS]
+    spans = [(c.first, c.last) for c in beside if c.density >= threshold or c.tag in HEADINGS or _is_prose(c, texts)]
     return sorted([(core.first, core.last), *spans])
 
 
@@ -227,7 +247,7 @@ def main_text(html: str | None) -> str:
     _measure(tree.nodes)
     if not tree.root.chars:
         return ""
-    pieces = (" " if t is None else t for first, last in _article(tree.nodes) for t in [None, *tree.texts[first:last]])
+    pieces = (" " if t is None else t for first, last in _article(tree.nodes, tree.texts) for t in [None, *tree.texts[first:last]])
     return " ".join("".join(pieces).split())
 
 

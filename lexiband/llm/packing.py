@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 # How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
+# A token that stands for itself in a text; it comes after all others in the vocabulary.
+SPECIAL = "<|endoftext|>"
 CACHED_WORDS = 200_000
 ROWS_PER_BATCH = 4096
 
@@ -46,6 +48,7 @@ class TokenBytes(dict):
         lines = (line.split() for line in ranks.splitlines() if line)
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        self.special = struct.pack("<I", len(vocabulary))
         self.irregular = re.compile(r" (?:\s|$)").search
 
     def encode(self, text: str) -> bytes:
@@ -59,6 +62,8 @@ class TokenBytes(dict):
         return found
 
     def of(self, text: str) -> bytes:
+        if SPECIAL in text:
+            return self.special.join(self.of(part) for part in text.split(SPECIAL))
         if self.irregular(text):
             return self.encode(text)
         first, *others = text.split(" ")

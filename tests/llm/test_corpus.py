@@ -62,7 +62,6 @@ def test_tokens_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     encoder = packing.TokenBytes(vocabulary())
     rng = random.Random(2)
     pieces = ["word", "The", "'s", "12", "é", " ", " ", "  ", "\n", "\t", " ", "\u0085", "\x1c", "...", "a", "漢字", "🙂", "<|endoftext|>"]
@@ -197,6 +196,29 @@ def test_wrappers_named_after_what_is_beside_the_article(wrap):
     assert main_text(PAGE % (wrap % article)) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=x><body>%s</html>", "<head><title>T</title>%s", "<body><form action=/x>%s<input name=a><button>Go</button></form></body>",
+    "<body><![foo[ x ]]><![if IE]><p hidden>old</p><![endif]>%s</body>", "<body><form><input><label>Search it</label></form>%s</body>",
+])
+def test_unusual_pages_keep_their_article(page):
+    article = "<h1>Title</h1><p>The first paragraph says what happened on the day.</p><p>The second one says what came of it.</p>"
+    assert main_text(page % article) == "Title The first paragraph says what happened on the day. The second one says what came of it."
+
+
+def test_short_last_paragraph_in_a_block_of_its_own():
+    long = "<p>" + "A long paragraph says what happened on the day and what came of it. " * 4 + "</p>"
+    page = f"<body><div><div>{long * 3}</div><div><p>It ends.</p></div><div><a href=/>Home</a> <a href=/x>More</a></div></div></body>"
+    text = main_text(page)
+    assert text.endswith("of it. It ends.")
+
+
+def test_malformed_markup_never_fails():
+    rng = random.Random(12)
+    parts = ["<", ">", "<!", "<![", "]]>", "--", "<!--", "</", "<p", "<div class=", '"', "'", "&#x", "&amp", ";", "text", " ", "<?", "\x00", "<head>", "<title>", "<script>", "</a>", "<table>"]
+    for _ in range(3000):
+        main_text("".join(rng.choices(parts, k=rng.randint(1, 14))))
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, "u", None, 5), (2, None, "", 5), (3, "u", "<nav>x</nav>", 5), (4, "u", "a <b", 5)], "page_id long, url string, html string, n_chars int")
     got = {r.page_id: (r.text, r.n_chars) for r in extract_main_text(pages).collect()}
