@@ -1,10 +1,11 @@
 """Repeated lines across documents, exact or with a few words changed.
 
 Lines are compared as sequences of words in lower case. A line goes
-if an earlier one (by document id, then line number) is equal or, for lines of
-at least ``NEAR_WORDS`` words, within an edit distance of one word in
+if an earlier one that stays (by document id, then line number) is equal or, for
+lines of at least ``NEAR_WORDS`` words, within an edit distance of one word in
 ``WORDS_PER_EDIT`` of the longer line, and of one word in any case. An edit is a
-word replaced, inserted or left out.
+word replaced, inserted or left out. So what is lost of a line is never more than
+these edits, even where many lines each differ a little from the one before.
 
 Where one edit is allowed, near lines are found by their deletion neighbourhood.
 Leaving out each word in turn gives all variants within the edit bound; two lines
@@ -18,11 +19,17 @@ Longer lines have long runs of words in common between their edits. Of every
 ``SPAN`` neighbouring runs of ``GRAM`` words the one with the smallest hash is an
 anchor, so near lines share anchors, wherever the edits are. How many they share
 at least follows from their length, and so it is enough that lines meet on their
-rarest anchors. The word distance of those that meet is then computed.
+rarest anchors. The word distance of those that meet is then computed, first
+from the first line with an anchor, which most near lines are near to.
+
+Which lines stay is decided in rounds: a line near one that has no earlier near
+line itself goes, and the others look again among the lines that are left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +97,9 @@ def _anchors(plain: Column, count: Column) -> Column:
     return F.when(count >= LONG - 2, F.get(found, 0))
 
 
-def _word_codes(plain: Column) -> Column:
+def _word_codes(plain: Column, seed: int) -> Column:
     """The line with one character for each word, a hash of 20 bits, so that a distance in characters is one in words."""
-    code = F.transform(F.split(plain, " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
+    code = F.transform(F.split(plain, " "), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), w), F.lit(1 << 20)) + (1 << 16)), 8, "0"))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-32")
 
 
@@ -139,25 +146,36 @@ def _read_again(docs: DataFrame, places: DataFrame) -> DataFrame:
     return texts.select("at", _plain(F.get("lines", F.col("at.line_no"))).alias("plain")).dropDuplicates(["at"])
 
 
-def _one_word_apart(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(at, origin): distinct lines of fewer than LONG words with an earlier line within one word, and where the earliest such line is."""
+def _in_play(rows: DataFrame, key: str, dropped: DataFrame | None, open_lines: DataFrame | None) -> DataFrame:
+    """Those of ``rows`` (key, at, ...) that the ``open_lines`` (at) can still meet; all of them in the first round."""
+    if open_lines is None:
+        return rows
+    keys = rows.join(open_lines, "at", "left_semi").select(key).distinct()
+    return rows.join(keys, key, "left_semi").join(dropped, "at", "left_anti")
+
+
+def _one_word_apart(docs: DataFrame, distinct: DataFrame) -> Callable[..., DataFrame]:
+    """A search for (at, origin): lines of fewer than LONG words with an earlier line within one word, and where the earliest such line is."""
     halves = distinct.select("line", "at", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line.a").alias("a"), F.max("line.a").alias("b")).where("a <> b").select("half")
     some = halves.join(materialize(shared, "halves"), "half").select("at").distinct()
     near = materialize(_read_again(docs, some).select("at", F.split("plain", " ").alias("words")), "lines")
-
     variants = materialize(_variants(near), "variants")
-    # One row per variant and place, so a variant has no more rows than a line has words.
-    earliest = variants.groupBy("variant", "place").agg(F.min("at").alias("origin"), F.max("at").alias("last"))
-    same = Window.partitionBy("variant")
-    whole = F.min(F.when(F.col("place") == 0, F.col("origin"))).over(same)
-    origin = F.when(F.col("place") == 0, F.min("origin").over(same)).otherwise(F.least("origin", whole))
-    origins = earliest.select("variant", "place", origin.alias("origin"), "last").where("origin < last").drop("last")
-    found = variants.join(materialize(origins, "origins"), ["variant", "place"]).where("origin < at").groupBy("at").agg(F.min("origin").alias("origin"))
 
-    first = near.select(F.col("at").alias("origin"), F.col("words").alias("origin_words"))
-    verified = found.join(near, "at").join(first, "origin").where(_within_one_word(F.col("words"), F.col("origin_words")))
-    return verified.select("at", "origin")
+    def search(dropped: DataFrame | None = None, open_lines: DataFrame | None = None) -> DataFrame:
+        rows = _in_play(variants, "variant", dropped, open_lines)
+        # One row per variant and place, so a variant has no more rows than a line has words.
+        earliest = rows.groupBy("variant", "place").agg(F.min("at").alias("origin"), F.max("at").alias("last"))
+        same = Window.partitionBy("variant")
+        whole = F.min(F.when(F.col("place") == 0, F.col("origin"))).over(same)
+        origin = F.when(F.col("place") == 0, F.min("origin").over(same)).otherwise(F.least("origin", whole))
+        origins = earliest.select("variant", "place", origin.alias("origin"), "last").where("origin < last").drop("last")
+        found = rows.join(materialize(origins, "origins"), ["variant", "place"]).where("origin < at").groupBy("at").agg(F.min("origin").alias("origin"))
+        first = near.select(F.col("at").alias("origin"), F.col("words").alias("origin_words"))
+        verified = found.join(near, "at").join(first, "origin").where(_within_one_word(F.col("words"), F.col("origin_words")))
+        return verified.select("at", "origin")
+
+    return search
 
 
 def _on_rare_anchors(lines: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -172,37 +190,61 @@ def _on_rare_anchors(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     return met.join(distinct.select(F.col("line.a").alias("a"), "at", "count"), "a").select("anchor", "at", "count")
 
 
-def _some_words_apart(docs: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """(at, origin): distinct long lines with an earlier line within the edit bound, and where the earliest such line is."""
+def _some_words_apart(docs: DataFrame, lines: DataFrame, distinct: DataFrame) -> Callable[..., DataFrame]:
+    """A search for (at, origin): long lines with an earlier line within the edit bound, and where one such line is."""
     members = materialize(_on_rare_anchors(lines, distinct), "members")
-    codes = _read_again(docs, members.select("at").distinct())
-    codes = materialize(codes.select("at", _word_codes(F.col("plain")).alias("code")), "codes")
+    plain = _read_again(docs, members.select("at").distinct())
+    # Two hashes of a word, so that different words are never taken as equal but for a chance below 1e-12.
+    codes = materialize(plain.select("at", *[_word_codes(F.col("plain"), i).alias(f"code{i}") for i in (0, 1)]), "codes")
 
     def edits(a: str, b: str) -> Column:
         return F.greatest(F.floor(F.greatest(a, b) / WORDS_PER_EDIT), F.lit(1)).cast("int")
 
     def near(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where(F.abs(F.col("count") - F.col("other")) <= edits("count", "other")).select("at", "origin", edits("count", "other").alias("edits")).distinct()
-        both = pairs.join(codes, "at").join(codes.toDF("origin", "origin_code"), "origin")
-        close = F.call_function("levenshtein", F.col("code"), F.col("origin_code"), F.col("edits")) >= 0
-        return both.where(close).groupBy("at").agg(F.min("origin").alias("origin"))
-
-    # Most near lines are near the first line with one of their anchors.
-    firsts = members.groupBy("anchor").agg(F.min(F.struct("at", "count")).alias("first"))
-    later = materialize(members.join(firsts, "anchor").where("first.at < at"), "later")
-    found = materialize(near(later.select("at", "count", F.col("first.at").alias("origin"), F.col("first.count").alias("other"))), "found")
-    # What is left are lines between the first one and the earliest that was found.
-    left = later.join(found, "at", "left").withColumn("until", F.coalesce("origin", "at")).where("first.at < until").drop("origin")
-    others = members.select("anchor", F.col("at").alias("origin"), F.col("count").alias("other"))
-    more = near(left.join(others, "anchor").where("origin > first.at and origin < until"))
-    return found.unionByName(more).groupBy("at").agg(F.min("origin").alias("origin"))
+        both = pairs.join(codes, "at").join(codes.toDF("origin", "origin0", "origin1"), "origin")
+        close = [F.call_function("levenshtein", F.col(f"code{i}"), F.col(f"origin{i}"), F.col("edits")) >= 0 for i in (0, 1)]
+        return both.where(close[0] & close[1]).groupBy("at").agg(F.min("origin").alias("origin"))
+
+    def search(dropped: DataFrame | None = None, open_lines: DataFrame | None = None) -> DataFrame:
+        rows = _in_play(members, "anchor", dropped, open_lines)
+        firsts = rows.groupBy("anchor").agg(F.min(F.struct("at", "count")).alias("first"))
+        later = rows.join(firsts, "anchor").where("first.at < at")
+        if open_lines is not None:
+            later = later.join(open_lines, "at", "left_semi")
+        later = materialize(later, "later")
+        found = materialize(near(later.select("at", "count", F.col("first.at").alias("origin"), F.col("first.count").alias("other"))), "found")
+        # Lines that aren't near the first one may be near one in between.
+        left = later.join(found, "at", "left_anti")
+        others = rows.select("anchor", F.col("at").alias("origin"), F.col("count").alias("other"))
+        return found.unionByName(near(left.join(others, "anchor").where("origin > first.at and origin < at")))
+
+    return search
+
+
+def _near_lines(docs: DataFrame, lines: DataFrame, distinct: DataFrame) -> DataFrame:
+    """(at, origin): distinct lines that go because of a near one, and where that one, which stays, stands."""
+    searches = (_one_word_apart(docs, distinct), _some_words_apart(docs, lines, distinct))
+    decided = open_lines = None
+    while True:
+        dropped = None if decided is None else decided.select("at")
+        rows = searches[0](dropped, open_lines).unionByName(searches[1](dropped, open_lines))
+        if open_lines is not None:
+            rows = rows.join(open_lines, "at", "left_semi")
+        found = materialize(rows.groupBy("at").agg(F.min("origin").alias("origin")), "near")
+        going = found.select(F.col("at").alias("origin"))
+        # A line that hasn't been found itself stays, and so decides those near it.
+        now = found.join(going, "origin", "left_anti").select("at", "origin")
+        decided = materialize(now if decided is None else decided.unionByName(now), "decided")
+        open_lines = materialize(found.join(going, "origin", "left_semi").select("at"), "open")
+        if open_lines.isEmpty():
+            return decided
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no, origin): every line that repeats an earlier one; line numbers start at 0.
 
-    ``origin`` (doc_id, doc, line_no) is where the earliest equal or near line
-    stands. Every line that isn't blank is compared, lines of one word too: a
+    ``origin`` (doc_id, doc, line_no) is where an equal or near line stands that stays. Every line that isn't blank is compared, lines of one word too: a
     paragraph without spaces, an address or encoded data is one. Equal rows of
     ``docs`` are one document.
     """
@@ -214,9 +256,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = [F.min("at").alias("at"), F.max("at").alias("last"), F.any_value("count").alias("count"), F.any_value("halves").alias("halves")]
     distinct = materialize(lines.groupBy("line").agg(*first), "distinct")
 
-    short = materialize_alone(lambda: _one_word_apart(docs, distinct), "near")
-    long = materialize_alone(lambda: _some_words_apart(docs, lines, distinct), "near")
-    near = short.unionByName(long).groupBy("at").agg(F.min("origin").alias("origin"))
+    near = materialize_alone(lambda: _near_lines(docs, lines, distinct), "near")
     decided = distinct.join(near, "at", "left").where("origin is not null or at <> last")
     decided = materialize(decided.select("line", F.coalesce("origin", "at").alias("origin")), "decided")
     return lines.join(decided, "line").where("at <> origin").select("at.*", "origin")

@@ -118,7 +118,7 @@ def near_lines(a, b):
 
 
 def brute_lines(texts):
-    """(doc_id, line_no) of every line with an earlier equal or near line."""
+    """(doc_id, line_no) of every line with an earlier equal or near line that stays."""
     seen, dropped = [], set()
     for i, text in sorted((i, t) for i, t in texts if t is not None):
         for n, line in enumerate(text.split("\n")):
@@ -126,7 +126,8 @@ def brute_lines(texts):
             if found:
                 if any(found == o or near_lines(found, o) for o in seen):
                     dropped.add((i, n))
-                seen.append(found)
+                else:
+                    seen.append(found)
     return dropped
 
 
@@ -155,7 +156,20 @@ def test_long_lines_with_several_words_changed(spark):
     got = {r.doc_id: r.copied_from for r in line_dedup.line_report(documents(spark, texts)).collect()}
     words = {i: text.split() for i, text in texts}
     for i in words:
-        assert got[i] == [o for o in range(i) if near_lines(words[i], words[o])][:1]
+        stays = [o for o in range(i) if not got[o] and near_lines(words[i], words[o])]
+        assert len(got[i]) == min(len(stays), 1) and set(got[i]) <= set(stays)
+
+
+@pytest.mark.parametrize("size", [9, 60])
+def test_lines_that_change_little_by_little_stay(spark, size):
+    edits, words, texts = max(1, size // 20), [f"w{i}" for i in range(size)], []
+    for step in range(5):
+        texts.append((step, " ".join(words)))
+        for i in range(edits):
+            words[step * edits + i] = f"x{step}-{i}"
+    got = {r.doc_id: r.copied_from for r in line_dedup.line_report(documents(spark, texts)).collect()}
+    # Each line is near the next one, and every other one stays.
+    assert got == {0: [], 1: [0], 2: [], 3: [2], 4: []}
 
 
 def test_documents_without_repeated_lines(spark):
