@@ -49,6 +49,7 @@ SAMPLE, SHARED = 64, 18
 # Of large sets so many groups sign. Linked sets agree in each with a chance above 0.55, so the chance to miss a link is below 1e-13.
 GROUPS = 40
 SETS_AT_ONCE = 1000
+MOST_ITEMS = 2**31 - 1
 
 
 def shingles(text: Column, size: int = SHINGLE_WORDS) -> Column:
@@ -73,6 +74,11 @@ def _needed(n: Column, whole: float, shared: int = SHARED) -> Column:
     return F.when(n <= whole, F.ceil(0.75 * n)).otherwise(shared)
 
 
+def _sample(size: int) -> Column:
+    """The smallest of a set's items, which are a random sample, as short hashes."""
+    return F.transform(F.slice("items", 1, size), lambda item: F.xxhash64(item).bitwiseAND(0x7FFFFFFF).cast("int"))
+
+
 def _may_be_linked(sets: DataFrame, size: int, shared: int) -> DataFrame:
     """(doc_id, weight) of the sets (doc_id, n, sample) of which ``shared`` of ``size`` sampled shingles occur in another set's sample.
 
@@ -85,12 +91,13 @@ def _may_be_linked(sets: DataFrame, size: int, shared: int) -> DataFrame:
     return found.where(F.col("shared") >= _needed(F.col("n"), 0.75 * size, shared)).groupBy("doc_id").agg(F.max("weight").alias("weight"))
 
 
-def _sets_in_reach(docs: DataFrame) -> DataFrame:
+def _sets_in_reach(docs: DataFrame, repeated_ids: bool) -> DataFrame:
     """The sets (doc_id, n, items, weight) of those documents that share enough with others to be linked."""
     texts = docs.select("doc_id", shingles(F.col("text")).alias("items"))
-    sets = texts.groupBy("doc_id").agg(F.min("items").alias("items")).select("doc_id", F.size("items").alias("n"), "items")
-    sets = materialize(sets, "sets")
-    sampled = sets.select("doc_id", "n", F.slice("items", 1, SECOND).alias("sample"))
+    if repeated_ids:
+        texts = texts.groupBy("doc_id").agg(F.min("items").alias("items"))
+    sets = materialize(texts.select("doc_id", F.size("items").alias("n"), "items"), "sets")
+    sampled = sets.select("doc_id", "n", _sample(SECOND).alias("sample"))
     return sets.join(_may_be_linked(sampled, SECOND, SECOND_SHARED), "doc_id")
 
 
@@ -161,7 +168,7 @@ def _with_pivots(sets: DataFrame) -> DataFrame:
     pivots = signed.groupBy("signature").agg(F.count(F.lit(1)).alias("size"), first.alias("pivot")).where("size > 1")
     met = signed.join(pivots, "signature").where("doc_id <> pivot")
     pairs = met.select("pivot", "doc_id").distinct()
-    samples = sets.select("doc_id", "n", F.slice("items", 1, SAMPLE).alias("sample"))
+    samples = sets.select("doc_id", "n", _sample(SAMPLE).alias("sample"))
     both = pairs.join(samples, "doc_id").join(samples.toDF("pivot", "pivot_n", "pivot_sample"), "pivot")
     shared = F.size(F.array_intersect("sample", "pivot_sample"))
     # Of small sets the samples are whole and the measure is the same.
@@ -180,17 +187,21 @@ def _meeting(items: DataFrame, needed: Column) -> DataFrame:
     """Pairs (a, b) of different components at the same hub that may have ``needed`` items in common.
 
     ``items`` has (hub, item, doc_id, n, shared, component), and ``needed`` follows
-    from n and shared. Items of one component only don't count. Of m items that do,
-    two sets with r in common share one of their m - r + 1 rarest, so only those
-    make pairs.
+    from n and shared. Items of one component only don't count. Items that the same
+    sets have, such as those of a passage, are taken together. Of m items that
+    count, two sets with r in common share one of their m - r + 1 rarest, so only
+    those make pairs.
     """
-    mixed = items.groupBy("hub", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"))
-    items = items.join(mixed.where("low <> high").select("hub", "item", "sets"), ["hub", "item"])
+    owners = F.bit_xor(F.xxhash64("doc_id"))
+    mixed = items.groupBy("hub", "item").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"), owners.alias("owners"))
+    held = items.join(mixed.where("low <> high").select("hub", "item", "sets", "owners"), ["hub", "item"])
+    held = held.groupBy("hub", "doc_id", "n", "shared", "component", "sets", "owners").agg(F.count(F.lit(1)).alias("items"))
     own = Window.partitionBy("hub", "doc_id")
-    items = items.select("*", F.count(F.lit(1)).over(own).alias("more"), F.row_number().over(own.orderBy("sets", "item")).alias("rarity"))
-    items = materialize(items.where(F.col("rarity") <= F.col("more") - needed + 1).select("hub", "item", "doc_id", "n", "component"), "items")
-    a, b = items.toDF("hub", "item", "a", "a_n", "a_component"), items.toDF("hub", "item", "b", "b_n", "b_component")
-    met = a.join(b, ["hub", "item"]).where("a < b and a_component <> b_component and 4 * a_n >= 3 * b_n and 4 * b_n >= 3 * a_n")
+    rarer = own.orderBy("sets", "owners").rowsBetween(Window.unboundedPreceding, -1)
+    held = held.select("*", F.sum("items").over(own).alias("more"), F.coalesce(F.sum("items").over(rarer), F.lit(0)).alias("rarer"))
+    held = materialize(held.where(F.col("rarer") <= F.col("more") - needed).select("hub", "owners", "doc_id", "n", "component"), "items")
+    a, b = held.toDF("hub", "owners", "a", "a_n", "a_component"), held.toDF("hub", "owners", "b", "b_n", "b_component")
+    met = a.join(b, ["hub", "owners"]).where("a < b and a_component <> b_component and 4 * a_n >= 3 * b_n and 4 * b_n >= 3 * a_n")
     return met.select("a", "b").distinct()
 
 
@@ -208,11 +219,11 @@ def _beside_hubs(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFram
     rows = rows.where("doc_id <> hub").join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     rows = materialize(rows, "beside-hubs")
 
-    def beside(rows: DataFrame, items: Column) -> DataFrame:
+    def beside(rows: DataFrame, items: Column, all_items: Column) -> DataFrame:
         """(hub, doc_id, n, component, extra, shared): which of a set's ``items`` the hub lacks, and how many it has."""
         mixed = rows.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("hub")
         own = sets.select("doc_id", "n", items.alias("own"))
-        both = rows.join(mixed, "hub").join(own, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("others")), "hub")
+        both = rows.join(mixed, "hub").join(own, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), all_items.alias("others")), "hub")
         both = both.select("hub", "doc_id", "n", "component", F.array_except("own", "others").alias("extra"), F.size("own").alias("size"))
         return materialize(both.withColumn("shared", F.col("size") - F.size("extra")).drop("size"), "extras")
 
@@ -220,7 +231,7 @@ def _beside_hubs(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFram
         items = both.select("hub", F.explode("extra").alias("item"), "doc_id", "n", "shared", "component")
         return _meeting(items, F.greatest(needed - F.col("shared"), F.lit(1)))
 
-    near = beside(rows.where("near"), F.col("items"))
+    near = beside(rows.where("near"), F.col("items"), F.col("items"))
     pairs = meeting(near, F.ceil(0.75 * F.col("n")))
     # If all that they have in common is in the hub, one of the two is small enough for what the other has of it.
     room, least = F.floor(7 * F.col("shared") / 3 - F.col("n")).cast("int"), F.ceil(0.75 * F.col("n")).cast("int")
@@ -230,7 +241,7 @@ def _beside_hubs(met: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFram
     inside = small.join(near.select("hub", "n", "shared", "component", F.col("doc_id").alias("b")), ["hub", "n"])
     inside = inside.where((F.col("a_component") != F.col("component")) & linked(F.col("shared"), F.col("a_n"), F.col("n")))
     # Sets that are far from the hub have most of what they share beside it, so samples are enough.
-    sampled = meeting(beside(rows, F.slice("items", 1, SECOND)), _needed(F.col("n"), 0.75 * SECOND, SECOND_SHARED))
+    sampled = meeting(beside(rows, _sample(SECOND), _sample(MOST_ITEMS)), _needed(F.col("n"), 0.75 * SECOND, SECOND_SHARED))
     hub_pairs = near.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
     return pairs.unionByName(inside.select("a", "b")).unionByName(hub_pairs).unionByName(sampled)
 
@@ -265,8 +276,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     distinct = some.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.any_value("n").alias("n"), F.any_value("sample").alias("sample"))
     distinct = materialize(distinct, "distinct")
 
+    # Texts are only shuffled by id where an id has several.
+    repeated_ids = not read.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty()
     candidates = materialize_alone(lambda: _may_be_linked(distinct.withColumnRenamed("first", "doc_id"), FIRST, FIRST_SHARED), "candidates")
-    sets = materialize_alone(lambda: _sets_in_reach(docs.join(candidates, "doc_id", "left_semi")), "sets")
+    sets = materialize_alone(lambda: _sets_in_reach(docs.join(candidates, "doc_id", "left_semi"), repeated_ids), "sets")
     groups = materialize_alone(lambda: connected_components(similar_links(sets)), "groups").toDF("first", "component")
 
     named = distinct.join(groups, "first", "left").select("h1", "h2", F.coalesce("component", "first").alias("component"))
