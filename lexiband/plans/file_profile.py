@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexiband.functions.thresholds import band_size
-from lexiband.operators.bands import band_rows
+from lexiband.functions.thresholds import band_bounds, band_size
+from lexiband.operators.bands import band_rows, with_thresholds
 from lexiband.operators.counts import frequencies
 from lexiband.operators.keys import join_on
 from lexiband.operators.lines import current_lines
@@ -175,3 +175,18 @@ def lang_word_bands(spark: SparkSession, base: str) -> DataFrame:
     )
     ranked = rank_items(per_lang, "word", ["lang"])
     return band_rows(ranked, ["lang"]).select("lang", "band", "rank", "word", "frequency")
+
+
+def band_overlap_per_file(spark: SparkSession, base: str) -> DataFrame:
+    """file_id, distinct_words, rank, word, frequency, popular, common, rare of words in two or three bands of their file.
+
+    Bands overlap in files with few distinct words only, so small reports are
+    read with care: a word may be counted in several of their tables.
+    """
+    prof = _profile(spark, base)
+    registered = prof.word_freq.join(prof.files.select("file_id"), "file_id", "left_semi")
+    ranked = rank_items(registered, "word", FILE)
+    cut = with_thresholds(ranked)
+    bands = {name: F.col("rank").between(*bounds) for name, bounds in band_bounds().items()}
+    in_bands = sum((inside.cast("int") for inside in bands.values()), F.lit(0))
+    return cut.where(in_bands >= 2).select("file_id", F.col("n").cast("long").alias("distinct_words"), "rank", "word", "frequency", *[b.alias(n) for n, b in bands.items()])
