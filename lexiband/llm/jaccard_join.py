@@ -1,8 +1,8 @@
 """Documents with nearly the same word n-grams, joined by PartEnum signatures.
 
 A document is the set of its distinct n-word shingles, as 64-bit hashes. Two
-documents are linked when their sets' Jaccard similarity is at least 3/4. The
-join is exact and has these steps:
+documents are linked when their sets' Jaccard similarity is at least 3/4. A link
+is missed with a chance below 1e-11 only, where samples decide; none is ever made up:
 
 1. Equal sets are merged, so copies cost nothing further.
 2. The smallest hashes of a set are a random sample of it. Of the ``FIRST``
@@ -14,16 +14,17 @@ join is exact and has these steps:
    sets differ in at most k shingles. The hashes are split into more than k / 2
    groups of three parts, so in some group at most one part differs, and one
    of the three subsets of two parts is the same. Every such subset is a
-   signature, and similar sets have one in common.
+   signature, and similar sets have one in common. Large sets sign for the
+   first ``GROUPS`` groups only, which is enough but for a chance as small.
 4. In a bucket of sets with the same signature, all are compared with one
-   pivot, the set that shares the most signatures. Comparing all pairs would
+   pivot, the set whose items occur in most others. Comparing all pairs would
    take the square of the bucket's size. This gives most links, and a first
    version of the components.
 5. What is left are links between sets of a bucket that are in different
-   components. If one of the two is far from the pivot, their samples tell.
-   If both are near it, but not both linked with it, they either share
-   shingles that the pivot lacks, or are so much smaller than the pivot that
-   shingles from it are enough. Only such pairs are compared as well.
+   components. Each component has a hub, and a set is described by what it has
+   beside the hub. Two sets that are linked share some of that, or are so much
+   smaller than the hub that shingles from it are enough. Only such pairs are
+   compared as well, so a passage that the hub has, too, makes none.
 6. All links together give the components.
 """
 
