@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MERGE_GROUPS = 32
+
 
 def approx_distinct(token_rows: DataFrame, item: str, by: Sequence[str], lg_config_k: int = 14) -> DataFrame:
     """by + distinct_estimate from a DataSketches HLL sketch per corpus.
@@ -28,13 +30,18 @@ def approx_distinct(token_rows: DataFrame, item: str, by: Sequence[str], lg_conf
 def heavy_hitters(words: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """word, estimate for every word with frequency >= phi * total.
 
-    One frequent-items sketch with 10 / eps counters, merged from the tasks'
-    sketches, gives the counts and one aggregate the total. Estimates of at
+    Frequent-items sketches with 10 / eps counters give the counts, and one
+    aggregate the total. The tasks' sketches are merged in ``MERGE_GROUPS``
+    groups first, so that no task receives all of them. Estimates of at
     least (phi - eps) * total are reported, which is every word at or above
     phi * total and none below (phi - eps) * total.
     """
-    most = math.ceil(1 / (phi - eps)) + 1
-    found = words.agg(F.expr(f"approx_top_k(word, {most}, {math.ceil(10 / eps)})").alias("top"), F.count(F.lit(1)).alias("total"))
+    most, counters = math.ceil(1 / (phi - eps)) + 1, math.ceil(10 / eps)
+    parts = words.select("word", (F.spark_partition_id() % MERGE_GROUPS).alias("part")).groupBy("part")
+    parts = parts.agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"), F.count(F.lit(1)).alias("total"))
+    # Grouped by a constant, so that no rows give no sketch.
+    merged = parts.groupBy(F.lit(0).alias("all")).agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total"))
+    found = merged.select(F.expr(f"approx_top_k_estimate(sketch, {most})").alias("top"), "total")
     rows = found.select("total", F.explode("top").alias("top")).select("total", F.col("top.item").alias("word"), F.col("top.count").alias("estimate"))
     return rows.where(F.col("estimate") >= F.lit(phi - eps) * F.col("total")).select("word", "estimate")
 
