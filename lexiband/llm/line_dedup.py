@@ -20,7 +20,10 @@ Longer lines have long runs of words in common between their edits. Of every
 anchor, so near lines share anchors, wherever the edits are. How many they share
 at least follows from their length, and so it is enough that lines meet on their
 rarest anchors. The word distance of those that meet is then computed, first
-from the first line with an anchor, which most near lines are near to.
+from the first line with an anchor, which most near lines are near to. A passage
+that many lines quote gives all of them the same anchors, so lines that aren't
+near the first one only meet others on their rarest runs of words: an edit changes
+``GRAM`` runs at most, so near lines have one of these in common.
 
 Which lines stay is decided in rounds: a line near one that has no earlier near
 line itself goes, and the others look again among the lines that are left.
@@ -178,6 +181,18 @@ def _one_word_apart(docs: DataFrame, distinct: DataFrame) -> Callable[..., DataF
     return search
 
 
+def _on_rare_runs(lines: DataFrame) -> DataFrame:
+    """(run, at, count): lines (at, count, code0) with the rarest of their runs of ``GRAM`` words, of which near lines share one."""
+    words = F.split("code0", "")
+    runs = F.transform(F.array(words), lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - GRAM), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(GRAM)])))
+    held = materialize(lines.select("at", "count", F.explode(F.array_distinct(F.get(runs, 0))).alias("run")), "runs")
+    uses = held.groupBy("run").agg(F.count(F.lit(1)).alias("uses"))
+    rarity = F.row_number().over(Window.partitionBy("at").orderBy("uses", "run"))
+    # The longer of two near lines has at most 20 words for 19 of the other, which bounds the edits between them.
+    most = GRAM * F.floor(F.col("count") / (WORDS_PER_EDIT - 1)) + 1
+    return held.join(uses, "run").withColumn("rarity", rarity).where((F.col("rarity") <= most) & (F.col("uses") > 1)).select("run", "at", "count")
+
+
 def _on_rare_anchors(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """(anchor, at, count): distinct long lines with the rarest anchors that they share with others, as many as near lines need to meet."""
     long = lines.where("anchors is not null").select(F.col("line.a").alias("a"), "anchors.needed", F.explode("anchors.hashes").alias("anchor"))
@@ -215,9 +230,11 @@ def _some_words_apart(docs: DataFrame, lines: DataFrame, distinct: DataFrame) ->
         later = materialize(later, "later")
         found = materialize(near(later.select("at", "count", F.col("first.at").alias("origin"), F.col("first.count").alias("other"))), "found")
         # Lines that aren't near the first one may be near one in between.
-        left = later.join(found, "at", "left_anti")
-        others = rows.select("anchor", F.col("at").alias("origin"), F.col("count").alias("other"))
-        return found.unionByName(near(left.join(others, "anchor").where("origin > first.at and origin < at")))
+        left = materialize(later.join(found, "at", "left_anti").select("anchor", "at"), "left")
+        together = rows.join(left.select("anchor").distinct(), "anchor", "left_semi").select("at", "count").distinct()
+        runs = materialize(_on_rare_runs(together.join(codes, "at")), "rare-runs")
+        asking = runs.join(left.select("at").distinct(), "at", "left_semi")
+        return found.unionByName(near(asking.join(runs.toDF("run", "origin", "other"), "run").where("origin < at")))
 
     return search
 

@@ -6,6 +6,7 @@ import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexiband.llm import exact_dedup, jaccard_join, line_dedup
 from lexiband.llm.components import connected_components
@@ -172,6 +173,32 @@ def test_lines_that_change_little_by_little_stay(spark, size):
     assert got == {0: [], 1: [0], 2: [], 3: [2], 4: []}
 
 
+def quoting_lines(count):
+    """Lines around one passage of 50 words; every fifth has a near copy with one word changed."""
+    rng = random.Random(3)
+    passage, lines = [f"p{i}" for i in range(50)], []
+    for i in range(count):
+        own = [f"o{rng.randrange(10**6)}" for _ in range(16)]
+        lines.append(own[:8] + passage + own[8:])
+        if i % 5 == 0:
+            lines.append(own[:8] + passage + own[8:15] + ["changed"])
+    return [(i, " ".join(line)) for i, line in enumerate(lines)]
+
+
+def test_lines_that_quote_one_passage(spark):
+    texts = quoting_lines(60)
+    report = line_dedup.line_report(documents(spark, texts)).collect()
+    assert {(r.doc_id, n) for r in report for n in r.dropped_lines} == brute_lines(texts)
+
+
+def test_a_quoted_passage_makes_no_pairs(spark):
+    texts = documents(spark, quoting_lines(200))
+    lines = texts.select(F.col("doc_id").alias("at"), F.lit(66).alias("count"), line_dedup._word_codes(F.col("text"), 0).alias("code0"))
+    meeting = line_dedup._on_rare_runs(lines).groupBy("run").count().agg(F.sum(F.expr("count * (count - 1) / 2"))).first()[0]
+    # At most one for each rare run of the 40 pairs of near copies.
+    assert 40 <= meeting <= 40 * 13
+
+
 def test_documents_without_repeated_lines(spark):
     first = "first line here\nOne"
     docs = documents(spark, [(1, first), (2, "First  line here\nsomething new\nOne"), (3, "first line here"), (4, ""), (5, None)])
