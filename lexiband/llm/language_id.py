@@ -15,6 +15,7 @@ is scored, and a document's result is the mean of its windows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -136,9 +137,19 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
 
 
 def labelled_slices(docs: DataFrame, per_language: int) -> DataFrame:
-    """(lang, slice) of up to ``per_language`` documents of each language, chosen by a hash of the id."""
+    """(lang, slice) of up to ``per_language`` documents of each language, those with the smallest hashes of their ids.
+
+    A language's number of documents tells below which hash these lie, so only
+    a few more than ``per_language`` are sorted, however many a language has.
+    """
+    known = docs.where("lang is not null").select("doc_id", "lang")
+    # Eight standard deviations more than needed.
+    enough = per_language + 8 * math.sqrt(per_language) + 64
+    shares = known.groupBy("lang").agg((F.lit(enough) / F.count(F.lit(1))).alias("share"))
+    place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("lang is not null").select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
+    chosen = known.join(shares, "lang").where(place <= F.col("share"))
+    chosen = chosen.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
     step = F.greatest(F.lit(SLICE_CHARS), F.floor(F.length("text") / SLICES)).cast("int")
     starts = F.transform(F.sequence(F.lit(0), F.lit(SLICES - 1)), lambda i: i * step + 1)
     slices = F.filter(F.transform(starts, lambda at: F.substring(F.col("text"), at, F.lit(SLICE_CHARS))), lambda s: s.rlike(r"\p{L}"))

@@ -10,7 +10,8 @@ the original vectors, so nothing is missed. Heaps keep the best k per query
 from tile to tile, and one window merges what the tasks found.
 
 The work is the number of queries times the number of candidates; the query
-tiles are copied once per shuffle partition and the candidates move once.
+tiles are copied once per shuffle partition and the candidates move once. A query
+tile meets all candidates of a partition in turn, so only its own heaps are held.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TILE_BYTES = 512 * 1024
-HELD_TILES = 64
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -112,7 +112,7 @@ def nearest_neighbours(
     asked = asked.select("dims", *[F.col(c).alias(f"q_{c}") for c in parts], F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bytes, tuple[_Tile, list]] = {}
+        key, tile, best = None, None, []
 
         def result(tile: _Tile, best: list) -> pa.RecordBatch:
             rows = [(q, -i, -s) for q, heap in zip(tile.ids.tolist(), best, strict=True) for s, i in heap]
@@ -123,16 +123,16 @@ def nearest_neighbours(
         for batch in batches:
             for row in range(batch.num_rows):
                 x = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                key = x["q_ids"]
-                if key not in held:
-                    if len(held) >= HELD_TILES:
-                        yield result(*held.pop(next(iter(held))))
-                    tile = _Tile(x["dims"], *(x[f"q_{c}"] for c in parts))
-                    held[key] = tile, [[] for _ in tile.ids]
-                _search(held[key][0], _Tile(x["dims"], *(x[c] for c in parts)), held[key][1], k)
-        for tile, best in held.values():
+                if key != (x["dims"], x["q_ids"]):
+                    if tile is not None:
+                        yield result(tile, best)
+                    key, tile = (x["dims"], x["q_ids"]), _Tile(x["dims"], *(x[f"q_{c}"] for c in parts))
+                    best = [[] for _ in tile.ids]
+                _search(tile, _Tile(x["dims"], *(x[c] for c in parts)), best, k)
+        if tile is not None:
             yield result(tile, best)
 
-    found = candidates.join(asked, ["lane", "dims"]).mapInArrow(search, "query_id long, id long, score double")
+    # A merge join takes the rows of its left side one after another, each with all that match.
+    found = asked.join(candidates.hint("merge"), ["lane", "dims"]).mapInArrow(search, "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)

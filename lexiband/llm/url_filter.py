@@ -6,7 +6,8 @@ holds, and every captured URL is judged by the entries that held when it was
 fetched, not by today's list.
 
 An entry is a host with all its subdomains (``example.com``), or a host with
-the start of a path, cut at a slash (``example.com/ads``). A capture is looked
+the start of a path, cut at a slash (``example.com/ads``). Hosts are compared in
+lower case, paths as they are. A capture is looked
 up under each parent domain of its host and each leading part of its path, so
 matching is a plain equality join, followed by the test of the time. Only
 captures that match are grouped again.
@@ -28,7 +29,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     next event, or for good (null ``valid_to``). Of events at the same moment a
     removal is the last. Rows without an entry or a date count for nothing.
     """
-    name = F.lower(F.trim(F.rtrim(F.trim(F.col("entry")), F.lit("/"))))
+    name = F.trim(F.rtrim(F.trim(F.col("entry")), F.lit("/")))
+    host = F.substring_index(name, "/", 1)
+    name = F.concat(F.lower(host), F.substring(name, F.length(host) + 1, F.length(name)))
     events = entries.select(name.alias("entry"), "action", F.col("dated_at").alias("valid_from"))
     events = events.where("entry is not null and valid_from is not null").distinct()
     following = F.lead("valid_from").over(Window.partitionBy("entry").orderBy("valid_from", "action"))
@@ -41,7 +44,7 @@ def lookup_keys(url: Column) -> Column:
     host = F.rtrim(F.lower(F.regexp_extract(url, URL_PARTS, 1)), F.lit("."))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    path = F.array_remove(F.split(F.lower(F.regexp_extract(url, URL_PARTS, 2)), "/"), "")
+    path = F.array_remove(F.split(F.regexp_extract(url, URL_PARTS, 2), "/"), "")
     paths = F.transform(F.sequence(F.lit(0), F.size(path)), lambda i: F.array_join(F.slice(path, 1, i), "/"))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.rtrim(F.concat(d, F.lit("/"), p), F.lit("/")))))
     return F.when(host != "", F.array_distinct(keys)).otherwise(F.array().cast("array<string>"))

@@ -164,6 +164,13 @@ def test_language_network(spark):
     assert {r.lang_pred for r in language_id.predict(docs, None).collect()} == {"und"}
 
 
+def test_sample_has_the_smallest_hashes_of_each_language(spark):
+    docs = spark.range(6000).selectExpr("id doc_id", "if(id % 3 = 0, 'xx', if(id < 90, 'yy', 'zz')) lang", "concat('text ', id) text")
+    got = sorted(tuple(r) for r in language_id.labelled_slices(docs, 50).distinct().collect())
+    ranked = docs.selectExpr("lang", "text", "row_number() over (partition by lang order by xxhash64(doc_id)) n").where("n <= 50")
+    assert got == sorted((r.lang, r.text) for r in ranked.collect())
+
+
 def test_windows_cover_the_whole_text():
     for n in (0, 1, 3, 127, 128, 129, 1000):
         text = bytes(i % 251 + 1 for i in range(n))
@@ -233,7 +240,7 @@ def test_url_filter(spark):
     listed = spark.createDataFrame(entries, "entry string, action string, dated_at timestamp_ntz")
     cases = [("http://bad.com/", 1, None), ("http://bad.com/", 2, "bad.com"), ("https://a.BAD.com:80/x?y", 4, "bad.com"), ("http://bad.com", 5, None),
              ("http://bad.com#f", 12, "bad.com"), ("http://sub.bad.com/p", 10, "sub.bad.com"), ("http://sub.bad.com/p", 6, "sub.bad.com"),
-             ("http://notbad.com/", 4, None), ("http://ok.org/ads/1", 4, "ok.org/ads"), ("http://ok.org/adsense", 4, None), ("http://gone.net/", 8, None),
+             ("http://notbad.com/", 4, None), ("http://ok.org/ads/1", 4, "ok.org/ads"), ("http://ok.org/adsense", 4, None), ("http://OK.org/Ads/1", 4, None), ("http://gone.net/", 8, None),
              ("nonsense", 4, None), (None, 4, None), ("http://bad.com/", None, None), ("http://x.com/", 9, None)]
     rows = [(i, u, None if d is None else day[d], "e") for i, (u, d, _) in enumerate(cases)]
     captures = spark.createDataFrame(rows + rows[1:2], "page_id long, url string, fetched_at timestamp_ntz, entry string")
