@@ -148,7 +148,8 @@ def labelled_slices(docs: DataFrame, per_language: int) -> DataFrame:
     shares = known.groupBy("lang").agg((F.lit(enough) / F.count(F.lit(1))).alias("share"))
     place = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.join(shares, "lang").where(place <= F.col("share"))
+    # One row for each language, of which the network has one output each.
+    chosen = known.join(F.broadcast(shares), "lang").where(place <= F.col("share"))
     chosen = chosen.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= per_language)
     step = F.greatest(F.lit(SLICE_CHARS), F.floor(F.length("text") / SLICES)).cast("int")
     starts = F.transform(F.sequence(F.lit(0), F.lit(SLICES - 1)), lambda i: i * step + 1)
