@@ -2,6 +2,8 @@
 
 import pytest
 
+from lexiband.operators.profile import SUMMARY_COLUMNS, frequency_tables, materialized_frequency_tables
+from lexiband.operators.report import report_lines
 from lexiband.plans import file_profile, requests, table_profile, vocabulary
 from tests.conftest import data_dir
 
@@ -56,3 +58,18 @@ def test_line_versions_sort_only_after_the_shuffle(spark):
     scan_side = plan.split("Exchange hashpartitioning(file_id", 1)[1]
     # Below the shuffle there is only the scan: no map-side sort of the reads.
     assert "Sort [" not in scan_side and "SortAggregate" not in scan_side
+
+
+def test_report_tables_are_laid_out_once(spark):
+    scalars = ", ".join(f"{i}L as {name}" for i, name in enumerate(SUMMARY_COLUMNS, 20))
+    summary = spark.sql(f"select 1L as file_id, 'made up' as file_name, {scalars}")
+    bands = spark.sql("select 1L as file_id, 'word' as kind, 'popular' as band, 1L as rank, 'cat' as item, 2L as frequency")
+    plan = report_lines(summary, bands, ["file_id"], "file_name")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate ") == 2
+
+
+def test_letters_are_counted_over_runs_of_letters(spark):
+    rows = spark.createDataFrame([(1, "A cat, a\u212ait x"), (1, "cat"), (2, None), (2, "b 1"), (None, "x")], "file_id long, text string")
+    for once, each in zip(materialized_frequency_tables(rows, ["file_id"]), frequency_tables(rows, ["file_id"]), strict=True):
+        assert once.schema.names == each.schema.names
+        assert {tuple(r) for r in once.collect()} == {tuple(r) for r in each.collect()}
