@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexiband.functions.text import letter_array, word_array
+from lexiband.functions.text import word_array
 from lexiband.functions.thresholds import threshold_columns
 from lexiband.operators.bands import band_rows
 from lexiband.operators.counts import frequencies, item_frequencies
@@ -48,7 +48,7 @@ def materialized_frequency_tables(lines: DataFrame, by: Sequence[str] = (), text
     """
     runs = lines.select(*by, F.explode(word_array(text, min_length=1)).alias("word"))
     runs = materialize(frequencies(runs, "word", by), "letter-runs")
-    letters = runs.select(*by, F.explode(letter_array("word")).alias("letter"), "frequency")
+    letters = runs.select(*by, F.explode(F.split("word", "")).alias("letter"), "frequency")
     letters = letters.groupBy(*by, "letter").agg(F.sum("frequency").alias("frequency"))
     return runs.where(F.length("word") > 1), materialize(letters, "letter-frequencies")
 
